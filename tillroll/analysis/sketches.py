@@ -1,0 +1,74 @@
+"""Approximate profiles and counts. Each task sends on sketches of a fixed size instead of values."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from tillroll.analysis.profile import QUARTILE_COLUMNS, with_empty_columns
+from tillroll.operators.quantiles import sketch_accuracy
+from tillroll.operators.reshape import column_values, columns_of_type, per_column, without_nulls
+
+# 2^14 registers give distinct counts a standard error below 1%, for 8 KB a sketch.
+REGISTER_BITS = 14
+# Tracking 10,000 values keeps the error of any value's count below 0.035% of all values.
+TRACKED_VALUES = 10_000
+
+
+def describe_numeric(rows: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """The exact count and extremes of each numeric column, and its quartiles within ``rank_error``."""
+    fractions = ", ".join(map(str, QUARTILE_COLUMNS.values()))
+    sketch = f"percentile_approx(double({{0}}), array({fractions}), {sketch_accuracy(rank_error)})"
+    return per_column(
+        rows,
+        columns_of_type(rows, NumericType),
+        n_values="count({0})",
+        min_value="double(min({0}))",
+        **{name: f"{sketch}[{position}]" for position, name in enumerate(QUARTILE_COLUMNS)},
+        max_value="double(max({0}))",
+    )
+
+
+def describe_text(rows: DataFrame) -> DataFrame:
+    """The exact count of each text column, with estimates of its distinct count and its most frequent value."""
+    columns = columns_of_type(rows, StringType)
+    sketches = (
+        column_values(rows, columns)
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.hll_sketch_estimate(_distinct_sketch("value")).alias("n_unique"),
+            F.expr(f"get(approx_top_k(value, 1, {TRACKED_VALUES}), 0) AS top"),
+            F.min("value").alias("any_value"),
+        )
+    )
+    # The sketch names no value if all are rarer than its error, and then any value is as good as the top one.
+    figures = sketches.selectExpr(
+        "column_name",
+        "n_values",
+        "least(n_unique, n_values) AS n_unique",
+        "coalesce(top.item, any_value) AS top_value",
+        "coalesce(top.count, 1) AS top_count",
+    )
+    return with_empty_columns(figures, columns)
+
+
+def invoice_sketches(sales: DataFrame) -> DataFrame:
+    """Per branch and month, ``n_lines`` and a sketch of the ``invoices``. Append each load's to one stored table."""
+    groups = without_nulls(sales, "branch", "month").groupBy("branch", "month")
+    return groups.agg(F.count("*").alias("n_lines"), _distinct_sketch("invoice_id").alias("invoices"))
+
+
+def transactions_rollup(sketches: DataFrame) -> DataFrame:
+    """Merge :func:`invoice_sketches` by branch and month, by each alone, and overall. An invoice counts once."""
+    grain = F.get(F.lit(["branch_month", "branch", "month", "all"]), F.grouping_id().cast("int"))
+    totals = sketches.cube("branch", "month").agg(
+        grain.alias("grain"),
+        F.sum("n_lines").alias("n_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("invoices")).alias("transactions"),
+    )
+    return totals.select("grain", "branch", "month", "n_lines", "transactions")
+
+
+def _distinct_sketch(column: str) -> Column:
+    # The sketch would skip an empty text, so it is given hashes.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), REGISTER_BITS)
