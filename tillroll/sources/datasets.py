@@ -1,8 +1,13 @@
 """The Parquet datasets of a data folder, which the ready-made queries read. Each lies at ``<name>.parquet``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import BIGINT, DATE, DIM_BRANCHES, FACT_SALES, INT, RATING, RAW_SALES, TEXT, TIMESTAMP, TableSpec
+from tillroll.sources.folders import exists
+
+log = logging.getLogger(__name__)
 
 SALES_CSV_LINES = TableSpec("sales_csv_lines", dict(file_id=BIGINT, line_no=BIGINT, line_text=TEXT))
 STORED_FACTS = TableSpec("stored_facts", FACT_SALES.columns, required=FACT_SALES.required)
@@ -31,8 +36,13 @@ HOLIDAY_RESPONSES = TableSpec(
 
 
 def read_dataset(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a dataset with its declared schema, which spares Spark a job to discover it."""
-    return spark.read.schema(spec.schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    """Read a dataset with its declared schema. That spares Spark a job, but an absent column reads as null."""
+    return spark.read.schema(spec.schema).parquet(_path(data_dir, spec))
+
+
+def read_checked(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read a dataset that is going to be stored, and fail if it lacks a column."""
+    return spec.conform(spark.read.parquet(_path(data_dir, spec)))
 
 
 def read_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +50,12 @@ def read_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, HOLIDAY_CACHE)
+    """The calendar's entries. A data folder without a calendar has no holidays."""
+    if exists(spark, _path(data_dir, HOLIDAY_CACHE)):
+        return read_dataset(spark, data_dir, HOLIDAY_CACHE)
+    log.warning("%s has no holiday calendar, so no day counts as a holiday", data_dir)
+    return HOLIDAY_CACHE.empty(spark)
+
+
+def _path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{spec.name}.parquet"

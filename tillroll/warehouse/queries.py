@@ -20,6 +20,7 @@ from tillroll.sources.datasets import (
     STORED_FACTS,
     STORED_INVOICE_KEY,
     STORED_INVOICES,
+    read_checked,
     read_dataset,
     read_holidays,
     read_raw_sales,
@@ -30,7 +31,7 @@ from tillroll.sources.tables import MonthlyTable, Table
 from tillroll.warehouse import maintenance, normalised, star, views
 from tillroll.warehouse.daily import DailySales
 from tillroll.warehouse.derived import DerivedTables
-from tillroll.warehouse.layers import Rebuild
+from tillroll.warehouse.layers import rebuild_normalised, rebuild_star
 from tillroll.warehouse.members import Members
 from tillroll.warehouse.numbering import number_sales
 from tillroll.warehouse.store import Warehouse, control_totals
@@ -38,23 +39,21 @@ from tillroll.warehouse.store import Warehouse, control_totals
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, fill its raw table and create it again, which changes nothing. Lists its tables."""
-    return Warehouse.scratch(spark, read_raw_sales(spark, data_dir)).create().inventory()
+    return _working_warehouse(spark, data_dir).create().inventory()
 
 
 def load_normalised_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten normalised tables, and give the row count and a control sum of each."""
-    warehouse = Warehouse.scratch(spark, read_raw_sales(spark, data_dir))
-    Rebuild(warehouse).write_normalised()
+    warehouse = _working_warehouse(spark, data_dir)
+    rebuild_normalised(warehouse)
     summed = {"products": "sum(unit_price)", "invoices": "sum(rating)", "invoice_items": "sum(total)"}
     return control_totals(warehouse.read(schema.NORMALISED_TABLES), summed)
 
 
 def load_star_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six dimensions and the facts, and give the row count and a control sum of each."""
-    warehouse = Warehouse.scratch(spark, read_raw_sales(spark, data_dir))
-    rebuild = Rebuild(warehouse, read_holidays(spark, data_dir))
-    rebuild.write_dimensions()
-    rebuild.write_facts()
+    warehouse = _working_warehouse(spark, data_dir)
+    rebuild_star(warehouse, read_holidays(spark, data_dir))
     summed = {"dim_time": "count_if(is_holiday = 1)", "fact_sales": "coalesce(sum(total_amount), 0)"}
     return control_totals(warehouse.read(schema.STAR_TABLES), summed)
 
@@ -214,8 +213,12 @@ def _members(spark: SparkSession, data_dir: str) -> Members:
     return Members(read_raw_sales(spark, data_dir))
 
 
+def _working_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse.scratch(spark, read_checked(spark, data_dir, schema.RAW_SALES))
+
+
 def _working_copy(spark: SparkSession, data_dir: str, spec: schema.TableSpec) -> Table:
-    return Table.working_copy(spec, read_dataset(spark, data_dir, spec))
+    return Table.working_copy(spec, read_checked(spark, data_dir, spec))
 
 
 def _numbered_items(raw: DataFrame) -> DataFrame:
