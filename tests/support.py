@@ -1,11 +1,9 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
-import inspect
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -17,11 +15,6 @@ from pyspark.sql.types import StructType
 from tillroll.schema import TableSpec
 
 
-def public_functions(module: ModuleType) -> list[Callable]:
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [each for name, each in functions if each.__module__ == module.__name__ and not name.startswith("_")]
-
-
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(_arrow(schema, [dict(zip(schema.names, row, strict=True)) for row in rows]), schema)

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_weekend
-from tillroll.operators.moments import pairwise_moments
-from tillroll.operators.reshape import without_nulls
+from tillroll.operators.reshape import per_column, without_nulls
+from tillroll.sources.scratch import materialise
 
 RATING_TERMS = ["unit_price", "quantity", "total", "hour", "is_weekend", "is_holiday"]
 RATING_SCALE = (1, 10)
@@ -25,23 +25,32 @@ def fit_ratings(sales: DataFrame) -> DataFrame:
 def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> DataFrame:
     """An unpenalised linear fit on the complete rows: each ``term`` with its ``coefficient``, ``n_rows`` and ``rmse``.
 
-    Spark sums the centred products, and only that small matrix is solved here. A constant term gets 0, and
-    dependent terms share their effect. Without rows there is no result.
+    Spark finds the means and then sums the centred products, and only that small matrix is solved here. A constant
+    term gets 0, and dependent terms share their effect. Without rows there is no result.
     """
-    training = without_nulls(rows, *terms, target).select(*terms, target)
-    moments = {(row.col_a, row.col_b): row for row in pairwise_moments(training, training.columns).fillna(0).collect()}
-    means = {name: moments[name, name].mean_a for name in training.columns}
-
+    numbers = rows.select(*(F.col(name).cast("double") for name in (*terms, target)))
+    # Three passes follow. They read these few numbers rather than parse dates and times each time.
+    training = without_nulls(materialise(numbers, "training"), *terms, target)
+    figures = per_column(training, training.columns, mean="coalesce(avg({0}), 0)", varies="min({0}) < max({0})")
+    columns = {row.column_name: row for row in figures.collect()}
+    centred = {name: F.col(name) - row.mean for name, row in columns.items()}
+
+    varying = [term for term in terms if columns[term].varies]
     slopes = dict.fromkeys(terms, 0.0)
-    if varying := [term for term in terms if moments[term, term].both_vary]:
-        spread = np.sqrt([moments[term, term].sum_ab for term in varying])
-        among = np.array([[moments[a, b].sum_ab for b in varying] for a in varying]) / np.outer(spread, spread)
-        with_target = np.array([moments[term, target].sum_ab for term in varying]) / spread
-        solution = np.linalg.lstsq(among, with_target, rcond=_DEPENDENCE)[0] / spread
-        slopes.update(zip(varying, solution.tolist()))
-    intercept = means[target] - sum(slope * means[term] for term, slope in slopes.items())
-
-    residual = F.col(target) - sum((F.col(term) * slope for term, slope in slopes.items()), F.lit(intercept))
+    if varying:
+        slopes.update(zip(varying, _solve(training, [centred[term] for term in varying], centred[target])))
+    intercept = columns[target].mean - sum(slope * columns[term].mean for term, slope in slopes.items())
+
+    residual = centred[target] - sum(centred[term] * slope for term, slope in slopes.items())
     coefficients = F.create_map(*(F.lit(item) for pair in {"intercept": intercept, **slopes}.items() for item in pair))
     quality = training.agg(F.count("*").alias("n_rows"), F.sqrt(F.avg(residual**2)).alias("rmse"))
     return quality.where("n_rows > 0").select(F.explode(coefficients).alias("term", "coefficient"), "n_rows", "rmse")
+
+
+def _solve(rows: DataFrame, terms: Sequence[Column], target: Column) -> list[float]:
+    """The slopes of a centred target on centred terms, from the normal equations at unit scale."""
+    sums = F.array(*(F.array(*(F.sum(term * other) for other in (*terms, target))) for term in terms))
+    products = np.array(rows.agg(sums).first()[0])
+    spread = np.sqrt(np.diagonal(products))
+    among_terms, with_target = products[:, :-1] / np.outer(spread, spread), products[:, -1] / spread
+    return (np.linalg.lstsq(among_terms, with_target, rcond=_DEPENDENCE)[0] / spread).tolist()

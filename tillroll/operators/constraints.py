@@ -4,11 +4,13 @@ Every check counts rows per key before anything is joined, so a hot key crosses
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.reshape import name_rows, per_column, union_labelled, without_nulls
+from tillroll.functions.amounts import sum_or_zero
+from tillroll.operators.reshape import per_column, without_nulls
 from tillroll.schema import TableSpec
 
 
@@ -41,43 +43,20 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, columns, n_nulls="count(*) - count({0})", n_rows="count(*)")
 
 
-def audit_tables(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """Check all constraints of a set of tables that includes every parent. One row per ``table_name``.
+def audit_table(tables: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
+    """One row that counts a table's violations. ``tables`` holds it and its parents by name.
 
     ``bad_keys`` counts primary key values that are null or repeated, ``orphan_cells`` foreign key cells without a
-    parent, and ``null_cells`` nulls in required columns. Each table is scanned once, and a single shuffle brings
-    every primary key value together with the foreign keys that point at it.
+    parent, and ``null_cells`` nulls in required columns. Each check reads only the columns that it is about.
     """
-    cells = union_labelled({spec.name: _constrained_cells(tables[spec.name], spec) for spec in specs}, "table_name")
-    children = [spec.name for spec in specs if spec.parents]
-    tallies = cells.groupBy("owner", "value").agg(
-        F.expr("count_if(role = 'key') AS n_keys"),
-        F.expr("count_if(role = 'null') AS n_nulls"),
-        *(F.expr(f"count_if(role = 'link' AND table_name = '{child}') AS from_{child}") for child in children),
-    )
-
-    own = _finding("owner", "bigint(n_keys > 1 OR (n_keys = 1 AND value IS NULL))", "0L", "n_nulls")
-    of_children = (_finding(f"'{child}'", "0L", f"if(n_keys = 0, from_{child}, 0L)", "0L") for child in children)
-    suspects = tallies.where("n_keys != 1 OR value IS NULL")
-    findings = suspects.selectExpr(f"inline(array({', '.join([own, *of_children])}))")
-    totals = findings.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in findings.columns[1:]))
-    names = name_rows(cells.sparkSession, "table_name", (spec.name for spec in specs))
-    return names.join(totals, "table_name", "left").fillna(0)
-
-
-def _constrained_cells(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """A row's key, its non-null links and its forbidden nulls, each with the table that is its ``owner``."""
-    cells = [
-        ("'key'", spec.name, spec.key),
-        *((f"if({parent.key} IS NULL, NULL, 'link')", parent.name, parent.key) for parent in spec.parents),
-        *((f"if({column} IS NULL, 'null', NULL)", spec.name, "NULL") for column in spec.required),
-    ]
-    stacked = ", ".join(f"{role}, '{owner}', string({value})" for role, owner, value in cells)
-    return without_nulls(rows.selectExpr(f"stack({len(cells)}, {stacked}) AS (role, owner, value)"), "role")
-
-
-def _finding(table: str, bad_keys: str, orphans: str, nulls: str) -> str:
-    return f"struct({table} AS table_name, {bad_keys} AS bad_keys, {orphans} AS orphan_cells, {nulls} AS null_cells)"
+    rows = tables[spec.name]
+    findings = [repeated_keys(rows, spec.key).selectExpr("1L AS bad_keys", "0L AS orphan_cells", "0L AS null_cells")]
+    for parent in spec.parents:
+        findings.append(orphan_keys(rows, tables[parent.name], parent.key).selectExpr("0L", "n_rows", "0L"))
+    if spec.required:
+        findings.append(null_counts(rows, spec.required).selectExpr("0L", "0L", "n_nulls"))
+    found = reduce(lambda first, second: first.union(second), findings)
+    return found.agg(*(sum_or_zero(name).alias(name) for name in found.columns))
 
 
 def _key_counts(rows: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cells import cell_text, integer, number
 from tillroll.operators.reshape import without_nulls
+from tillroll.session import on_all_cores
 from tillroll.sources.sales_files import file_headers, parse_sales, required_headers, with_cells
 from tillroll.sources.scratch import materialise, write_and_read
 
@@ -26,7 +27,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def faults(lines: DataFrame) -> DataFrame:
     """One row per malformed line or faulty cell in the files that have all required columns, with the line's text."""
-    parsed = parse_sales(lines.where("line_text != ''"), materialise(file_headers(lines), "headers"))
+    parsed = parse_sales(on_all_cores(lines).where("line_text != ''"), materialise(file_headers(lines), "headers"))
     # Filtering on the array itself would make Spark split each line again for every checked cell.
     found = parsed.where("line_no != header_no").select("file_id", "line_no", F.inline_outer("faults"), "line_text")
     return without_nulls(found, "reason")
@@ -43,10 +44,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Files need not be sales files. Dates and times stay text, and malformed lines are skipped.
     """
     headers = materialise(file_headers(lines).select("file_id", "header_no", "names"), "headers")
-    data_lines = lines.join(headers.select("file_id", "header_no", F.size("names").alias("width")), "file_id")
-    cells = with_cells(data_lines.where("line_no != header_no")).select(
-        "file_id", F.posexplode_outer("cells").alias("position", "cell")
-    )
+    layouts = headers.select("file_id", "header_no", F.size("names").alias("width"))
+    data_lines = on_all_cores(lines).join(layouts, "file_id").where("line_no != header_no")
+    cells = with_cells(data_lines).select("file_id", F.posexplode_outer("cells").alias("position", "cell"))
     cell = F.col("cell")
     type_no = F.when(integer(cell, "bigint").isNotNull(), 0).when(number(cell).isNotNull(), 1).otherwise(2)
     filled = cells.where(cell_text(cell).isNotNull()).groupBy("file_id", "position")

@@ -1,22 +1,30 @@
 """Audits of the built layers. Each function takes the tables of both layers by name."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import EXACT_TYPE, exact, money_sum, sum_or_zero
 from tillroll.functions.dates import iso_date
-from tillroll.operators.constraints import audit_tables
+from tillroll.operators.constraints import audit_table
 from tillroll.operators.reshape import union_labelled
-from tillroll.schema import NORMALISED_TABLES, STAR_TABLES
+from tillroll.schema import NORMALISED_TABLES, STAR_TABLES, TableSpec
+from tillroll.session import run_together
+from tillroll.sources.scratch import materialise
 
-AUDITED_TABLES = (*NORMALISED_TABLES, *STAR_TABLES)
+# Those with the most checks come first, so that they start first.
+AUDITED_TABLES = sorted((*NORMALISED_TABLES, *STAR_TABLES), key=lambda spec: -len(spec.parents))
 
 
-def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_constraints(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the violations of its primary key, its foreign keys and its required columns."""
-    return audit_tables(tables, AUDITED_TABLES)
+
+    def audit(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, materialise(audit_table(tables, spec), "audit")
+
+    return union_labelled(dict(run_together(spark, (partial(audit, spec) for spec in AUDITED_TABLES))), "table_name")
 
 
 def reconcile(raw: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

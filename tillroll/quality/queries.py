@@ -1,5 +1,7 @@
 """Ready-made audits of the datasets of a data folder."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.constraints import null_counts, orphan_keys, orphan_rows, repeated_keys
@@ -7,6 +9,7 @@ from tillroll.operators.keyed import latest_per_key
 from tillroll.operators.reshape import union_labelled
 from tillroll.quality import files, layers, raw
 from tillroll.schema import DIM_BRANCHES, FACT_SALES, INVOICES
+from tillroll.session import run_together
 from tillroll.sources.datasets import (
     SALES_CSV_LINES,
     STORED_BRANCHES,
@@ -17,7 +20,8 @@ from tillroll.sources.datasets import (
     read_holidays,
     read_raw_sales,
 )
-from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.scratch import materialise, scratch_folder
+from tillroll.warehouse import normalised
 from tillroll.warehouse.derived import DerivedTables
 from tillroll.warehouse.members import Members
 
@@ -50,8 +54,16 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both layers and count each table's violations of keys and required columns."""
-    tables = DerivedTables.prepared(read_raw_sales(spark, data_dir), read_holidays(spark, data_dir))
-    return layers.check_constraints(tables)
+    rows = read_raw_sales(spark, data_dir)
+    # Five checks read the invoices, so they are built once.
+    tables, headers = run_together(
+        spark,
+        [
+            lambda: DerivedTables.prepared(rows, read_holidays(spark, data_dir)),
+            lambda: materialise(normalised.invoices(rows), "invoices"),
+        ],
+    )
+    return layers.check_constraints(spark, ChainMap({INVOICES.name: headers}, tables))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:

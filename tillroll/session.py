@@ -1,11 +1,11 @@
-"""Starting a Spark session and running independent jobs on it."""
+"""Starting a Spark session and keeping its cores busy."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 10
 
@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred stages. With the default of 100, every micro-batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -23,6 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a small file scan out to all cores ahead of costly work per row. A large one is returned as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark jobs side by side, so that small ones don't leave the cluster idle.
 

@@ -5,7 +5,9 @@ its header. Lines are parsed wherever Spark reads them, so a large file is share
 order their columns differently.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillroll.functions.cells import cell_text, header_names, integer, number, split_cells
 from tillroll.functions.dates import us_date
 from tillroll.schema import DOUBLE, SALES_COLUMNS, SALES_HEADERS
+from tillroll.session import on_all_cores
 from tillroll.sources.scratch import materialise
 
 PARTS_SUFFIX = ".parts"
@@ -76,7 +79,8 @@ def with_cells(lines: DataFrame) -> DataFrame:
 def parse_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the 17 typed sales columns to the lines of files that have all of them, and each line's ``faults``.
 
-    A fault is a ``column_name``, a ``reason`` and the offending ``cell``. A malformed line has just one.
+    A fault is a ``column_name``, a ``reason`` and the offending ``cell``. A malformed line has just one, and a
+    sound line has null.
     """
     positions = F.transform(required_headers(), lambda header: (F.array_position("names", header) - 1).cast("int"))
     layouts = headers.where("size(missing) = 0").select(
@@ -88,14 +92,19 @@ def parse_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     texts = {name: F.get("texts", position) for position, name in enumerate(SALES_COLUMNS)}
     typed = picked.withColumns({**texts, **{name: parse(texts[name]) for name, (parse, _) in _CHECKS.items()}})
 
-    cell_faults = F.array(
-        F.when(F.isnull(texts["quantity"]), _fault(SALES_HEADERS["quantity"], "missing")),
+    checks = [
+        (F.isnull(texts["quantity"]), _fault(SALES_HEADERS["quantity"], "missing")),
         *(
-            F.when(F.isnull(name) & F.isnotnull(texts[name]), _fault(SALES_HEADERS[name], reason, texts[name]))
+            (F.isnull(name) & F.isnotnull(texts[name]), _fault(SALES_HEADERS[name], reason, texts[name]))
             for name, (_, reason) in _CHECKS.items()
         ),
+    ]
+    # Listing faults is slow, so a line is first asked whether it has any.
+    is_faulty = reduce(operator.or_, (fails for fails, _ in checks))
+    faults = (
+        F.when(F.isnull("cells"), F.array(_fault("*", "malformed")))
+        .when(is_faulty, F.array_compact(F.array(*(F.when(fails, fault) for fails, fault in checks))))
     )
-    faults = F.when(F.isnull("cells"), F.array(_fault("*", "malformed"))).otherwise(F.array_compact(cell_faults))
     return typed.withColumn("faults", faults).drop("width", "positions", "cells", "texts")
 
 
@@ -118,7 +127,7 @@ class Delivery:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
-        return cls._parse(lines, lines.where("line_text != ''"))
+        return cls._parse(lines, on_all_cores(lines).where("line_text != ''"))
 
     @classmethod
     def _parse(cls, leading_lines: DataFrame, filled_lines: DataFrame) -> "Delivery":

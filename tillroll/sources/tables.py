@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import TableSpec
+from tillroll.session import on_all_cores
 from tillroll.sources.folders import make_folder, names_in
 from tillroll.sources.scratch import scratch_folder, scratch_namespace
 from tillroll.sources.versions import complete_versions, version_path, write_version
@@ -62,7 +63,7 @@ class Table:
     def working_copy(cls, spec: TableSpec, rows: DataFrame) -> "Table":
         """A new table in the shared working space that holds these rows."""
         table = cls(Namespace.scratch(rows.sparkSession, "work").create(), spec).create()
-        table.append(rows)
+        table.append(on_all_cores(rows))
         return table
 
     def create(self) -> "Table":

@@ -61,7 +61,8 @@ class Members:
 
     def summary(self) -> DataFrame:
         """All subjects as one table, which can be stored and passed back as ``stored``."""
-        return union_labelled({subject: self._subject(subject) for subject in _SUBJECTS}, "subject")
+        subjects = {subject: self._subject(subject) for subject in _SUBJECTS}
+        return union_labelled(subjects, "subject").hint("rebalance")
 
     def materialised(self) -> "Members":
         """The same members, computed once for use by many tables."""
