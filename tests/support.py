@@ -1,9 +1,12 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,16 +17,52 @@ from pyspark.sql.types import StructType
 
 from tillroll.schema import TableSpec
 
+# Settings under which small tables are joined and sorted the way large ones are.
+UNMERGED_SHUFFLES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_after(owner: type, method: str, when: Callable[[object], bool] = lambda _: True):
+    """A context in which a method does its work and then crashes, on the objects that ``when`` accepts."""
+    original = getattr(owner, method)
+
+    def work_and_stop(self, *arguments):
+        original(self, *arguments)
+        if when(self):
+            raise Stopped(method)
+
+    return patch.object(owner, method, work_and_stop)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(_arrow(schema, [dict(zip(schema.names, row, strict=True)) for row in rows]), schema)
 
 
-def table(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(_arrow(spec.schema, rows), spec.schema)
-
-
 def write_dataset(folder: Path, spec: TableSpec, rows: Iterable[dict], name: str | None = None) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(spec.schema, rows), folder / f"{name or spec.name}.parquet")

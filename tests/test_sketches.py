@@ -1,0 +1,88 @@
+"""Estimates stay within their stated errors of exact figures."""
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import run_sql, tuples
+from tillroll.analysis import queries, sketches
+from tillroll.sql import with_views
+
+
+def assert_near_quantile(estimate: float, values: np.ndarray, fraction: float, error: float) -> None:
+    ordered, n = np.sort(values), len(values)
+    first, last = max(math.floor((fraction - error) * n), 1), min(math.ceil((fraction + error) * n + 1), n)
+    assert ordered[first - 1] <= estimate <= ordered[last - 1]
+
+
+def near_count(exact: int):
+    return pytest.approx(exact, rel=0.05, abs=3)
+
+
+@pytest.fixture
+def raw(data_dir):
+    return run_sql("SELECT * FROM raw_sales", data_dir).to_pandas()
+
+
+def test_numeric_profile(spark, data_dir, raw):
+    profile = queries.approx_describe_numeric(spark, data_dir).collect()
+    assert {row.column_name for row in profile} == set(raw.select_dtypes("number")) - {"src_seq"}
+    for row in profile:
+        values = raw[row.column_name].dropna().to_numpy()
+        if not len(values):
+            assert row[1:] == (0, None, None, None, None, None)
+            continue
+        assert (row.n_values, row.min_value, row.max_value) == (len(values), values.min(), values.max())
+        for estimate, fraction in ((row.p25, 0.25), (row.p50, 0.5), (row.p75, 0.75)):
+            assert_near_quantile(estimate, values, fraction, 0.001)
+
+
+def test_text_profile(spark, data_dir, raw):
+    profile = queries.approx_describe_text(spark, data_dir).collect()
+    assert {row.column_name for row in profile} == set(raw.select_dtypes("object"))
+    for row in profile:
+        counts = raw[row.column_name].value_counts()
+        if counts.empty:
+            assert row[1:] == (0, 0, None, None)
+            continue
+        assert (row.n_values, row.n_unique) == (counts.sum(), near_count(len(counts)))
+        assert counts.max() - counts[row.top_value] <= 0.001 * row.n_values
+        assert abs(row.top_count - counts[row.top_value]) <= 0.001 * row.n_values
+
+
+def test_text_profile_with_more_values_than_its_sketches_hold(spark):
+    rows = spark.range(400_000).selectExpr("string(id) AS unique", "if(id % 200 = 0, '', string(id)) AS one_common")
+    profile = {row.column_name: row for row in sketches.describe_text(rows).collect()}
+    assert (profile["unique"].n_unique, profile["unique"].top_count) == (near_count(400_000), pytest.approx(1, abs=400))
+    assert profile["one_common"][3:] == ("", pytest.approx(2000, abs=400))
+
+
+def test_branch_boxes(spark, data_dir, raw):
+    totals = {branch: rows.total.to_numpy() for branch, rows in raw.dropna(subset="total").groupby("branch")}
+    boxes = queries.approx_branch_box_stats(spark, data_dir).collect()
+    assert sorted((box.branch, box.n_values) for box in boxes) == sorted((key, len(x)) for key, x in totals.items())
+    for box in boxes:
+        values, reach = totals[box.branch], 1.5 * (box.q3 - box.q1) + 1e-9
+        for estimate, fraction in ((box.q1, 0.25), (box.median, 0.5), (box.q3, 0.75)):
+            assert_near_quantile(estimate, values, fraction, 0.005)
+        inside = values[(values >= box.q1 - reach) & (values <= box.q3 + reach)]
+        assert (box.whisker_low, box.whisker_high) == (inside.min(), inside.max())
+
+
+def test_transactions_rollup(spark, data_dir):
+    sql = """-- uses: sales
+        SELECT ['branch_month', 'branch', 'month', 'all'][grouping(branch, month) + 1], branch, month, count(*),
+            count(DISTINCT invoice_id)
+        FROM sales WHERE branch IS NOT NULL AND month IS NOT NULL GROUP BY CUBE (branch, month) HAVING count(*) > 0"""
+    expected = {row[:4]: near_count(row[4]) for row in tuples(run_sql(with_views(sql), data_dir))}
+    assert {row[:4]: row[4] for row in tuples(queries.approx_transactions_rollup(spark, data_dir))} == expected
+
+
+def test_a_later_load_adds_to_stored_sketches(spark, tmp_path):
+    for first in (0, 60_000):
+        load = spark.range(first, first + 100_000).selectExpr("'A' AS branch", "1 AS month", "string(id) AS invoice_id")
+        sketches.invoice_sketches(load).write.parquet(str(tmp_path), "append")
+    overall = sketches.transactions_rollup(spark.read.parquet(str(tmp_path))).where(F.col("grain") == "all").first()
+    assert (overall.n_lines, overall.transactions) == (200_000, near_count(160_000))
