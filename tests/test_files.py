@@ -9,9 +9,11 @@ from py4j.protocol import Py4JJavaError
 
 from tests.example import HEADER, LINES, write_lines
 from tests.support import frame, settings, tuples
+from tillroll.analysis.profile import describe_numeric
 from tillroll.quality.files import faults
 from tillroll.schema import RAW_SALES, MissingColumnsError
 from tillroll.sources.holiday_files import cached_holidays, read_holiday_file, read_response_files
+from tillroll.sources.inferred_csv import read_inferred
 from tillroll.sources.progress import Progress
 from tillroll.sources.sales_files import Delivery, read_lines
 from tillroll.sources.tables import Table
@@ -72,6 +74,14 @@ def test_faults_carry_the_line_number_that_an_editor_shows(spark, tmp_path):
     assert tuples(found.drop("file_id")) == [(153, "Total", "not_number", "21 EUR", bad)]
 
 
+def test_a_file_without_a_schema_gets_the_narrowest_types(spark, tmp_path):
+    lines = ["n,x.y,Time,none", '"1",2,13:08,NA', "", "-2,2.5", "1,2,3,4,5"]
+    rows = read_inferred(spark, write_lines(tmp_path / "a.csv", lines))
+    assert rows.dtypes == [("n", "bigint"), ("x.y", "double"), ("Time", "string"), ("none", "string")]
+    assert tuples(rows) == [(-2, 2.5, None, None), (1, 2.0, "13:08", None)]
+    assert tuples(describe_numeric(rows).select("column_name", "p50")) == [("n", -0.5), ("x.y", 2.25)]
+
+
 def test_a_holiday_file_is_read_by_header_in_file_order(spark, tmp_path):
     path = write_lines(tmp_path / "h.csv", ["public,date,name", 'true,2024-03-02,"Eve, ""old"" "', "true,2024-03-02,"])
     assert tuples(read_holiday_file(spark, path)) == [(1, 'Eve, "old" ', "2024-03-02"), (2, None, "2024-03-02")]

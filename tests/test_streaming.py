@@ -85,4 +85,5 @@ def test_late_rows_reach_their_day(spark, rows, awkward_dir, tmp_path, checkpoin
     table, holidays = reports.daily_report_table(spark, str(tmp_path / "days")), read_holidays(spark, awkward_dir)
     run_with_a_stop(partial(reports.start_daily_report, rows, holidays, table, checkpoint), MonthlyTable, "merge")
     days = summarise_days(read_raw_sales(spark, awkward_dir), "n_lines", "total_sales", "quantity")
-    assert_same_rows(table.read(), reports.DAILY_REPORT.conform(with_holidays(days, holidays)))
+    expected = reports.DAILY_REPORT.without("batch_id").conform(with_holidays(days, holidays))
+    assert_same_rows(table.read().drop("batch_id"), expected)

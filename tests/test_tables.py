@@ -59,6 +59,10 @@ def test_a_new_catalog_finds_the_latest_complete_content(spark, notes):
     assert tuples(notes.create().read()) == [(1, "a"), (3, "c")]
 
 
+def test_the_highest_key_is_found_whatever_the_hint(notes):
+    assert [notes.highest_key(hint) for hint in (None, 1, 2, 50)] == [2] * 4
+
+
 def test_a_merge_rewrites_only_its_months(spark, diary):
     diary.merge(frame(spark, DIARY.ddl, [(FEBRUARY, "B"), (None, "C")]), partial(upsert, keys=["day"]))
     assert_same_rows(diary.read(), [(JANUARY, "a"), (FEBRUARY, "B"), (None, "C")])

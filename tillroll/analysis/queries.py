@@ -90,6 +90,11 @@ def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.branch_scorecard(read_raw_sales(spark, data_dir))
 
 
+def branch_performance_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard as a full grid of branches and cities, with zeros where a branch never sold."""
+    return sales.branch_scorecard(read_raw_sales(spark, data_dir), complete=True)
+
+
 def branch_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's part of the chain's sales."""
     return sales.branch_shares(read_raw_sales(spark, data_dir))

@@ -57,11 +57,7 @@ def fit_factors(days: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     )
     # A branch has at most 168 kinds of day.
     branches = kinds.groupBy("branch").agg(F.collect_list(F.struct("kind", "n_days", "n_lines")).alias("kinds"))
-    branches.persist()
-    try:
-        log_factors = _maximise_likelihood(branches, max_steps)
-    finally:
-        branches.unpersist()
+    log_factors = _maximise_likelihood(materialise(branches, "traffic"), max_steps)
 
     weight = F.get(F.lit(np.exp(_DESIGN @ log_factors).tolist()), "kind") * F.col("n_days")
     branch_factors = kinds.groupBy("branch").agg((F.sum("n_lines") / F.sum(weight)).alias("factor"))

@@ -25,7 +25,7 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(column_name, value)`` row for each non-null cell of these columns."""
-    return without_nulls(rows.unpivot([], list(columns), "column_name", "value"), "value")
+    return without_nulls(rows.unpivot([], [f"`{name}`" for name in columns], "column_name", "value"), "value")
 
 
 def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:

@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import cell_text, integer, number
 from tillroll.operators.reshape import without_nulls
 from tillroll.session import on_all_cores
-from tillroll.sources.sales_files import file_headers, parse_sales, required_headers, with_cells
+from tillroll.sources.sales_files import file_headers, parse_sales, required_headers
 from tillroll.sources.scratch import materialise, write_and_read
 
-# Column types from the narrowest to the widest. A column has the widest type among its cells.
-CELL_TYPES = ["integer", "number", "text"]
-
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Each file's missing and extra columns, joined by ``|``, and its number of data lines."""
@@ -38,25 +34,16 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     return write_and_read(faults(lines), folder)
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """For each column of each file, the type that its cells imply and how many are filled.
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files with data whose non-empty lines, in any order, equal those of the earlier ``first_file_id``.
 
-    Files need not be sales files. Dates and times stay text, and malformed lines are skipped.
+    Landing takes such files and so doubles their sales. Files are compared by sums of 120 bits of their lines'
+    hashes, which each task can add up for its own part of a file.
     """
-    headers = materialise(file_headers(lines).select("file_id", "header_no", "names"), "headers")
-    layouts = headers.select("file_id", "header_no", F.size("names").alias("width"))
-    data_lines = on_all_cores(lines).join(layouts, "file_id").where("line_no != header_no")
-    cells = with_cells(data_lines).select("file_id", F.posexplode_outer("cells").alias("position", "cell"))
-    cell = F.col("cell")
-    type_no = F.when(integer(cell, "bigint").isNotNull(), 0).when(number(cell).isNotNull(), 1).otherwise(2)
-    filled = cells.where(cell_text(cell).isNotNull()).groupBy("file_id", "position")
-    seen = filled.agg(F.max(type_no).alias("type_no"), F.count("*").alias("non_null"))
-
-    columns = headers.select("file_id", F.posexplode("names").alias("position", "column_name"))
-    return columns.join(seen, ["file_id", "position"], "left").select(
-        "file_id",
-        F.expr("position + 1 AS column_no"),
-        "column_name",
-        F.coalesce(F.get(F.lit(CELL_TYPES), "type_no"), F.lit(CELL_TYPES[-1])).alias("inferred_type"),
-        F.expr("coalesce(non_null, 0) AS non_null"),
-    )
+    digest = F.md5("line_text")
+    hash_sums = (F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16))
+    per_file = lines.where("line_text != ''").groupBy("file_id")
+    contents = per_file.agg(F.count("*").alias("n_lines"), F.array(*hash_sums).alias("hash")).where("n_lines > 1")
+    firsts = contents.groupBy("n_lines", "hash").agg(F.min("file_id").alias("first_file_id"))
+    copies = contents.join(firsts, ["n_lines", "hash"]).where("file_id != first_file_id")
+    return copies.select("file_id", "first_file_id", "n_lines")

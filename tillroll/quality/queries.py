@@ -3,6 +3,7 @@
 from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.constraints import null_counts, orphan_keys, orphan_rows, repeated_keys
 from tillroll.operators.keyed import latest_per_key
@@ -20,6 +21,8 @@ from tillroll.sources.datasets import (
     read_holidays,
     read_raw_sales,
 )
+from tillroll.sources.inferred_csv import infer_column_types
+from tillroll.sources.sales_files import Delivery
 from tillroll.sources.scratch import materialise, scratch_folder
 from tillroll.warehouse import normalised
 from tillroll.warehouse.derived import DerivedTables
@@ -37,9 +40,20 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, folder: str | Non
     return files.quarantine(lines, folder or scratch_folder(spark, "quarantine")).drop("line_text")
 
 
+def sales_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial landing: for each delivered file, whether it would land, why not, and with how many rows."""
+    verdicts = Delivery.from_lines(read_dataset(spark, data_dir, SALES_CSV_LINES)).verdicts()
+    return verdicts.withColumn("reasons", F.array_join("reasons", "|"))
+
+
+def resent_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that only repeat an earlier one, and would double its sales."""
+    return files.resent_files(read_dataset(spark, data_dir, SALES_CSV_LINES))
+
+
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each delivered file appears to have."""
-    return files.infer_column_types(read_dataset(spark, data_dir, SALES_CSV_LINES))
+    return infer_column_types(read_dataset(spark, data_dir, SALES_CSV_LINES))
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +61,11 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.conflicting_keys(read_raw_sales(spark, data_dir))
 
 
+def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows whose tax or total does not follow from their price and quantity."""
+    return raw.mismatched_amounts(read_raw_sales(spark, data_dir))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past load, its size, its repeats of earlier loads and how late its sales were."""
     return raw.load_history(read_raw_sales(spark, data_dir))

@@ -11,6 +11,10 @@ from tillroll.operators.reshape import union_labelled, without_nulls
 from tillroll.schema import SALES_COLUMNS
 from tillroll.warehouse.normalised import HEADER_COLUMNS
 
+TAX_RATE = 0.05
+# A till may be up to half a cent off by printing whole cents.
+AMOUNT_TOLERANCE = 0.0051
+
 
 def conflicting_keys(raw: DataFrame) -> DataFrame:
     """The keys whose rows disagree, so that storing only the last write loses something."""
@@ -45,6 +49,21 @@ def load_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def mismatched_amounts(raw: DataFrame) -> DataFrame:
+    """One row per tax or total that its own line contradicts, with the ``stated`` and the ``expected`` amount.
+
+    Loads and reports take amounts as the till sent them, so a total changed by hand reaches all of them.
+    """
+    net = F.col("unit_price") * F.col("quantity")
+    expected = {"tax_5percent": net * TAX_RATE, "total": net + F.col("tax_5percent")}
+    amounts = (
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("stated"), value.alias("expected"))
+        for name, value in expected.items()
+    )
+    compared = raw.select("src_seq", F.inline(F.array(*amounts)))
+    return compared.where(F.abs(F.col("stated") - F.col("expected")) > AMOUNT_TOLERANCE)
+
+
 def _conflicts(rows: DataFrame, key: str, variant: Sequence[str], null_is_value: bool = False) -> DataFrame:
     """The keys with several values of the ``variant`` columns. ``n_rows`` counts all rows of the key."""
     variants = without_nulls(rows, key).groupBy(key, *variant).agg(F.count("*").alias("n_rows"))

@@ -149,7 +149,7 @@ class Delivery:
             F.expr("array_distinct(flatten(collect_set(reasons) FILTER (WHERE NOT is_header))) AS line_reasons"),
         )
         absent = F.expr("transform(missing, header -> concat('missing_column: ', header))")
-        reasons = F.coalesce(F.sort_array(F.concat("header_reasons", "line_reasons")), absent)
+        reasons = F.sort_array(F.coalesce(F.concat("header_reasons", "line_reasons"), absent))
         files = self.headers.join(found, "file_id", "left").withColumn("reasons", reasons)
         return files.selectExpr(
             "file_id", "size(reasons) = 0 AS is_sound", "reasons", "if(size(reasons) = 0, n_lines, 0) AS n_rows"

@@ -87,9 +87,14 @@ class Table:
         location = write_version(self.spec.conform(rows), self._folder)
         self._run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", location)
 
-    def highest_key(self) -> int:
-        """The highest value of a numeric primary key, or 0 if the table is empty."""
-        return self.read().agg(F.coalesce(F.max(self.spec.key), F.lit(0))).first()[0]
+    def highest_key(self, probably_above: int | None = None) -> int:
+        """The highest value of a numeric primary key, or 0 if the table is empty.
+
+        A value that it is ``probably_above`` lets Parquet's statistics skip nearly all of a large table.
+        """
+        key, rows = F.col(self.spec.key), self.read()
+        highest = None if probably_above is None else rows.where(key > probably_above).agg(F.max(key)).first()[0]
+        return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0] if highest is None else highest
 
     def superseded(self) -> list[str]:
         """The folders of replaced content."""

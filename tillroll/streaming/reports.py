@@ -1,11 +1,8 @@
-"""Streams that keep stored reports current.
+"""Streams that keep stored reports current. Sales arrive months late and must still count, so none has a watermark.
 
-Sales arrive months late and must still count, so these aggregates have no watermark and keep their state. Give a
-long-running stream the RocksDB state store.
+A report's rows remember the ``batch_id`` that they last took, which makes a repeated batch harmless.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,11 +11,11 @@ from tillroll.analysis.features import prepare_sales
 from tillroll.analysis.measures import DAY_KEY, summarise_days
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.operators.holidays import with_holidays
-from tillroll.operators.keyed import upsert
 from tillroll.operators.reshape import without_nulls
 from tillroll.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TableSpec
+from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import MonthlyTable, Table
-from tillroll.streaming.runner import computing_once, start_stream
+from tillroll.streaming.runner import start_stream
 
 MONTHLY_REPORT = TableSpec(
     "monthly_sales", dict(month=INT, total_sales=DOUBLE, transactions=BIGINT, quantity=BIGINT, batch_id=BIGINT)
@@ -33,8 +30,10 @@ DAILY_REPORT = TableSpec(
         n_lines=BIGINT,
         total_sales=DOUBLE,
         quantity=BIGINT,
+        batch_id=BIGINT,
     ),
 )
+_DAILY_SUMS = ("n_lines", "total_sales", "quantity")
 
 
 def start_monthly_report(rows: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -42,7 +41,7 @@ def start_monthly_report(rows: DataFrame, table: Table, checkpoint: str, every:
 
     The state has a row of running totals for each month and a row for each invoice in it. An aggregate, unlike
     ``dropDuplicates``, combines a hot invoice's lines before the shuffle. Each batch adds the invoices that it is
-    the first to see; a month remembers the last batch that it took, so a repeated batch adds nothing.
+    the first to see. An exact count has to remember every invoice, so use the RocksDB state store.
     """
     sales = without_nulls(prepare_sales(rows), "month")
     # In a stream, the current timestamp is the same for a whole micro-batch and for any repeat of it.
@@ -60,7 +59,7 @@ def start_monthly_report(rows: DataFrame, table: Table, checkpoint: str, every:
             F.count_if("is_new_invoice").alias("new_invoices"),
             sum_or_zero("quantity").alias("quantity"),
         )
-        table.replace(_add_batch(table.read(), months, batch_id))
+        table.replace(_add_months(table.read(), months, batch_id))
 
     return start_stream(state, write_batch, checkpoint, every, "update")
 
@@ -72,17 +71,26 @@ def daily_report_table(spark: SparkSession, folder: str) -> MonthlyTable:
 def start_daily_report(
     rows: DataFrame, holidays: DataFrame, table: MonthlyTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a :func:`daily_report_table` of branch sales current from a stream of raw rows."""
+    """Keep a :func:`daily_report_table` of branch sales current from a stream of raw rows.
+
+    Its measures add up, so the table itself is the only state, and a batch rewrites just the months that it touches.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        days = with_holidays(summarise_days(batch, *_DAILY_SUMS), holidays).withColumn("batch_id", F.lit(batch_id))
+        table.merge(materialise(days, "days"), _add_days)
+
+    return start_stream(rows, write_batch, checkpoint, every)
 
-    @computing_once
-    def write_batch(changed_days: DataFrame, _batch_id: int) -> None:
-        table.merge(with_holidays(changed_days, holidays), partial(upsert, keys=DAY_KEY))
 
-    days = summarise_days(rows, "n_lines", "total_sales", "quantity")
-    return start_stream(days, write_batch, checkpoint, every, "update")
+def _add_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    unseen = days.join(stored, [*DAY_KEY, "batch_id"], "left_anti")
+    sums = (F.sum(name).alias(name) for name in _DAILY_SUMS)
+    latest = (F.max_by(name, "batch_id").alias(name) for name in ("is_holiday", "holiday_name", "batch_id"))
+    return stored.unionByName(unseen).groupBy(*DAY_KEY).agg(*sums, *latest)
 
 
-def _add_batch(report: DataFrame, months: DataFrame, batch_id: int) -> DataFrame:
+def _add_months(report: DataFrame, months: DataFrame, batch_id: int) -> DataFrame:
     """The report with a batch's running totals in place of its own, and the batch's new invoices added once."""
     return (
         report.alias("old")
