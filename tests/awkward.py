@@ -27,6 +27,7 @@ GOOD_DATES = ["2024-02-29", "2023-02-28", "2023-03-01", "2024-01-03", "2022-01-0
 GOOD_DATES += ["2024-04-06", "2024-04-07", "2023-05-24", "2023-06-10", "2023-07-15", "1500-03-01", "9999-12-31"]
 BAD_DATES = [None, "", "2023-02-29", "2024-1-3", "2024-01-03 ", "2024-01-03\n", "2024-01-03T00:00", "0000-01-03"]
 BAD_DATES += ["2024", "1/3/2024", "٢٠٢٤-01-03"]
+FILE_DATES = ["", "null", "1/3/2024", "01/03/2025", "2/29/2024", "12/30/2011", "4/7/2025", "7/15/2025"]
 AMOUNTS = [None, 0.0, -0.0, 0.125, 1.015, 26.145, -26.145, 20.999999999999996, 0.29, 0.009999996, -0.004, 1e-12]
 AMOUNTS += [5.0, 7.25, 19.99, 310.4567, 999.99, 1000.0, 1234567.89]
 RATINGS = [None, 0.0, 1.0, 4.15, 7.3, 9.2, 10.0, 99.99, 100.0]
@@ -62,7 +63,7 @@ def raw_sales(rng: random.Random) -> list[dict]:
     sales += rng.choices(sales[:20], k=60)
     sales += [{"quantity": 1}, {"quantity": 1, "customer_type": "Guest"}, {"quantity": 1, "gender": "Unstated"}]
     sales += [{"quantity": 1, "branch": "Bare", "city": "Bare", "product_line": "Bare", "sale_date": "2024-04-08"}]
-    sales += [{"quantity": 1, "product_line": "Even", "total": total, "gross_income": 1.0} for total in (0.1, 0.2, -0.3)]
+    sales += [{"quantity": 1, "product_line": "Even", "total": x, "gross_income": 1.0} for x in (0.1, 0.2, -0.3)]
     sales += [{"quantity": 1, "product_line": "Vast", "total": 1e8, "invoice_id": "vast"}]
     numbers = rng.sample(range(-50, 10**12), len(sales))
     return [{**row, "src_seq": number, "loaded_at": rng.choice(LOAD_TIMES)} for row, number in zip(sales, numbers)]
@@ -80,7 +81,7 @@ def csv_lines(rng: random.Random) -> list[dict]:
         if header == "Quantity":
             return rng.choice(["1", "+2", "-3", "007", "2147483647", "-2147483648"])
         if header == "Date":
-            return rng.choice(["", "null", "1/3/2024", "01/03/2025", "2/29/2024", "12/30/2011", "4/7/2025", "7/15/2025"])
+            return rng.choice(FILE_DATES)
         return rng.choice(["", "NaN", "1", "-0.5", "+.5", "5.", "26.145", "1e2", "1.5E-3", "1e8"])
 
     def file(headers: list[str], n_lines: int, quote_all: bool = False) -> list[str]:

@@ -59,7 +59,8 @@ def test_segment_reports(report):
 
 def test_holiday_reports(report):
     assert tuples(report("day_counts")) == [(7, 4, 3, 5)]
-    assert_same_rows(report("daily_rates").select("is_holiday", "sales_per_day"), [(True, 199.513125), (False, 372.715)])
+    rates = report("daily_rates").select("is_holiday", "sales_per_day")
+    assert_same_rows(rates, [(True, 199.513125), (False, 372.715)])
     means = [(1, "Winter Day", 210.0), (2, "Harvest Day", 152.27625), (3, "Founders Day", 73.5)]
     assert_same_rows(report("holiday_ranking").select("place", "holiday_name", "avg_total"), means)
 

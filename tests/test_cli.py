@@ -39,7 +39,8 @@ def test_check_names_what_to_mend(spark, run, tmp_path):
 
 
 def test_holidays_fills_the_file(run, tmp_path):
-    answer = example.write_lines(tmp_path / "a.json", [json.dumps({"holidays": [{"name": "Eve", "date": "2024-03-02"}]})])
+    body = json.dumps({"holidays": [{"name": "Eve", "date": "2024-03-02"}]})
+    answer = example.write_lines(tmp_path / "a.json", [body])
     status, output = run("holidays", "--file", tmp_path / "holidays.csv", "--responses", answer)
     assert status == 0 and "Eve" in output and (tmp_path / "holidays.csv").is_file()
 

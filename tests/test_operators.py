@@ -70,7 +70,8 @@ def test_box_stats_equal_numpy(rows, skewed):
         inside = x[(x >= q1 - 1.5 * (q3 - q1)) & (x <= q3 + 1.5 * (q3 - q1))].tolist()
         return min(q1, *inside), q1, median, q3, max(q3, *inside)
 
-    assert_same_rows(quantiles.box_stats(rows, ["k"], "x"), [(key, *box(x)) for key, x in values_by_key(skewed).items()])
+    expected = [(key, *box(x)) for key, x in values_by_key(skewed).items()]
+    assert_same_rows(quantiles.box_stats(rows, ["k"], "x"), expected)
 
 
 def test_a_whisker_never_ends_inside_the_box(spark):

@@ -47,7 +47,8 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Say why sales files would be rejected, and write their faulty lines to a new folder."""
     lines = read_lines(spark, args.sales)
-    return max(_report(files.check_headers(lines).where("NOT header_ok")), _report(files.quarantine(lines, args.output)))
+    bad_headers = files.check_headers(lines).where("NOT header_ok")
+    return max(_report(bad_headers), _report(files.quarantine(lines, args.output)))
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> int:

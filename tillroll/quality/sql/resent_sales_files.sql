@@ -1,4 +1,9 @@
 SELECT file_id, min(file_id) OVER (PARTITION BY content) AS first_file_id, len(content) AS n_lines
-FROM (SELECT file_id, list(line_text ORDER BY line_text) AS content FROM sales_csv_lines WHERE line_text != '' GROUP BY ALL)
+FROM (
+    SELECT file_id, list(line_text ORDER BY line_text) AS content
+    FROM sales_csv_lines
+    WHERE line_text != ''
+    GROUP BY ALL
+)
 WHERE len(content) > 1
 QUALIFY file_id > first_file_id
