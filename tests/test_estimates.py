@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql, tuples
-from tillroll.analysis import queries, sketches
+from tests.support import UNMERGED_SHUFFLES, run_sql, settings, tuples
+from tillroll.analysis import estimates, queries
 from tillroll.sql import with_views
 
 
@@ -39,6 +39,12 @@ def test_numeric_profile(spark, data_dir, raw):
             assert_near_quantile(estimate, values, fraction, 0.001)
 
 
+def test_quartiles_of_more_values_than_their_sketch_holds(spark):
+    n = 3_000_000
+    profile = estimates.describe_numeric(spark.range(n).selectExpr(f"id * 7919 % {n} AS x")).first()
+    assert (profile.p25, profile.p50, profile.p75) == pytest.approx((0.25 * n, 0.5 * n, 0.75 * n), abs=0.001 * n)
+
+
 def test_text_profile(spark, data_dir, raw):
     profile = queries.approx_describe_text(spark, data_dir).collect()
     assert {row.column_name for row in profile} == set(raw.select_dtypes("object"))
@@ -53,10 +59,16 @@ def test_text_profile(spark, data_dir, raw):
 
 
 def test_text_profile_with_more_values_than_its_sketches_hold(spark):
-    rows = spark.range(400_000).selectExpr("string(id) AS unique", "if(id % 200 = 0, '', string(id)) AS one_common")
-    profile = {row.column_name: row for row in sketches.describe_text(rows).collect()}
+    rows = spark.range(400_000, numPartitions=3).selectExpr(
+        "string(id) AS unique",
+        "if(id % 200 = 0, '', string(id)) AS one_common",
+        "CASE WHEN id < 5 THEN 'a' WHEN id < 50 THEN 'b' END AS mostly_null",
+    )
+    with settings(spark, UNMERGED_SHUFFLES):
+        profile = {row.column_name: row for row in estimates.describe_text(rows).collect()}
     assert (profile["unique"].n_unique, profile["unique"].top_count) == (near_count(400_000), pytest.approx(1, abs=400))
     assert profile["one_common"][3:] == ("", pytest.approx(2000, abs=400))
+    assert profile["mostly_null"][1:] == (50, 2, "b", 45)
 
 
 def test_branch_boxes(spark, data_dir, raw):
@@ -83,6 +95,6 @@ def test_transactions_rollup(spark, data_dir):
 def test_a_later_load_adds_to_stored_sketches(spark, tmp_path):
     for first in (0, 60_000):
         load = spark.range(first, first + 100_000).selectExpr("'A' AS branch", "1 AS month", "string(id) AS invoice_id")
-        sketches.invoice_sketches(load).write.parquet(str(tmp_path), "append")
-    overall = sketches.transactions_rollup(spark.read.parquet(str(tmp_path))).where(F.col("grain") == "all").first()
+        estimates.invoice_sketches(load).write.parquet(str(tmp_path), "append")
+    overall = estimates.transactions_rollup(spark.read.parquet(str(tmp_path))).where(F.col("grain") == "all").first()
     assert (overall.n_lines, overall.transactions) == (200_000, near_count(160_000))

@@ -61,7 +61,8 @@ def describe_text(rows: DataFrame) -> DataFrame:
             F.max("n_rows").alias("top_count"),
         )
     )
-    return with_empty_columns(figures, columns)
+    names = name_rows(rows.sparkSession, "column_name", columns)
+    return names.join(figures, "column_name", "left").fillna(0, ["n_values", "n_unique"])
 
 
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,9 +74,3 @@ def category_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(rows: DataFrame) -> DataFrame:
     """The correlation of every pair of numeric columns, over the rows that have both."""
     return correlations(rows, columns_of_type(rows, NumericType))
-
-
-def with_empty_columns(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a text profile with the columns that have no values."""
-    names = name_rows(figures.sparkSession, "column_name", columns)
-    return names.join(figures, "column_name", "left").fillna(0, ["n_values", "n_unique"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analysis import holidays, profile, sales, sketches
+from tillroll.analysis import estimates, holidays, profile, sales
 from tillroll.analysis.features import TIME_FEATURES, prepare_sales, with_price_band
 from tillroll.operators.quantiles import approx_box_stats
 from tillroll.schema import CATEGORY_COLUMNS, SALES_COLUMNS
@@ -57,12 +57,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes and estimated quartiles of each numeric sales column, in a single scan."""
-    return sketches.describe_numeric(_sales_columns(spark, data_dir))
+    return estimates.describe_numeric(_sales_columns(spark, data_dir))
 
 
 def approx_describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct count and most frequent value of each text column, in a single scan."""
-    return sketches.describe_text(_sales_columns(spark, data_dir))
+    return estimates.describe_text(_sales_columns(spark, data_dir))
 
 
 def approx_branch_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def approx_branch_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_transactions_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct invoices by branch and month, rolled up from stored sketches."""
-    return sketches.transactions_rollup(materialise(sketches.invoice_sketches(_sales(spark, data_dir)), "sketches"))
+    stored = materialise(estimates.invoice_sketches(_sales(spark, data_dir)), "sketches")
+    return estimates.transactions_rollup(stored)
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators import sketches
 from tillroll.operators.ordering import RANGE, sorted_ranges
 from tillroll.operators.reshape import without_nulls
 from tillroll.sources.scratch import materialise
@@ -39,15 +40,13 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def approx_box_stats(rows: DataFrame, keys: Sequence[str], value: str, rank_error: float) -> DataFrame:
     """Box plot figures from quartile sketches, which shuffles no values. The whiskers are exact for that box."""
     present = without_nulls(rows, *keys, value).select(*keys, value)
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), sketch_accuracy(rank_error))
-    estimates = (sketch[position].alias(name) for position, name in enumerate(QUARTILES))
-    quartiles = materialise(present.groupBy(*keys).agg(F.count("*").alias("n_values"), *estimates), "quartiles")
-    return _with_whiskers(present.join(quartiles, list(keys)), [*keys, "n_values"], value)
-
-
-def sketch_accuracy(rank_error: float) -> int:
-    """The ``percentile_approx`` accuracy for a rank error, leaving half of it for the merging of sketches."""
-    return round(2 / rank_error)
+    figures = {
+        "n_values": sketches.value_count(F.col(value)),
+        "box": sketches.quantiles(F.col(value), list(QUARTILES.values()), rank_error),
+    }
+    estimates = (F.get("box", position).alias(name) for position, name in enumerate(QUARTILES))
+    boxes = sketches.aggregate_sketches(present, keys, figures).select(*keys, "n_values", *estimates)
+    return _with_whiskers(present.join(materialise(boxes, "quartiles"), list(keys)), [*keys, "n_values"], value)
 
 
 def _sorted_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

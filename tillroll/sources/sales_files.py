@@ -6,6 +6,7 @@ order their columns differently.
 """
 
 import operator
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -86,26 +87,12 @@ def parse_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.where("size(missing) = 0").select(
         "file_id", "header_no", "header_text", F.size("names").alias("width"), positions.alias("positions")
     )
-    picked = with_cells(lines.join(layouts, "file_id")).withColumn(
-        "texts", F.transform("positions", lambda position: cell_text(F.get("cells", position)))
-    )
-    texts = {name: F.get("texts", position) for position, name in enumerate(SALES_COLUMNS)}
-    typed = picked.withColumns({**texts, **{name: parse(texts[name]) for name, (parse, _) in _CHECKS.items()}})
-
-    checks = [
-        (F.isnull(texts["quantity"]), _fault(SALES_HEADERS["quantity"], "missing")),
-        *(
-            (F.isnull(name) & F.isnotnull(texts[name]), _fault(SALES_HEADERS[name], reason, texts[name]))
-            for name, (_, reason) in _CHECKS.items()
-        ),
-    ]
-    # Listing faults is slow, so a line is first asked whether it has any.
-    is_faulty = reduce(operator.or_, (fails for fails, _ in checks))
-    faults = (
-        F.when(F.isnull("cells"), F.array(_fault("*", "malformed")))
-        .when(is_faulty, F.array_compact(F.array(*(F.when(fails, fault) for fails, fault in checks))))
-    )
-    return typed.withColumn("faults", faults).drop("width", "positions", "cells", "texts")
+    cells = {name: F.expr(f"get(cells, positions[{position}])") for position, name in enumerate(SALES_COLUMNS)}
+    values = {name: parse(cells[name]) for name, (parse, _) in _CHECKS.items()}
+    texts = {name: cell_text(cell) for name, cell in cells.items() if name not in _CHECKS}
+    # In one step, the generated code would grow beyond the size that the JVM compiles, and run at half the speed.
+    checked = with_cells(lines.join(layouts, "file_id")).withColumns(values)
+    return checked.withColumns({**texts, "faults": _faults(cells)}).drop("width", "positions", "cells")
 
 
 @dataclass(frozen=True)
@@ -170,6 +157,17 @@ def _with_row(scan: DataFrame) -> DataFrame:
     return scan.withColumn("row", F.monotonically_increasing_id())
 
 
+def _faults(cells: Mapping[str, Column]) -> Column:
+    """A line's faults, from its cells and its typed columns. Listing them is slow, so most lines skip it."""
+    checks = [(F.isnull(cell_text(cells["quantity"])), _fault(SALES_HEADERS["quantity"], "missing"))]
+    for name, (_, reason) in _CHECKS.items():
+        text = cell_text(cells[name])
+        checks.append((F.isnull(name) & F.isnotnull(text), _fault(SALES_HEADERS[name], reason, text)))
+    is_faulty = reduce(operator.or_, (fails for fails, _ in checks))
+    listed = F.array_compact(F.array(*(F.when(fails, fault) for fails, fault in checks)))
+    return F.when(F.isnull("cells"), F.array(_fault("*", "malformed"))).when(is_faulty, listed)
+
+
 def _fault(header: str, reason: str, cell: Column | None = None) -> Column:
     text = F.lit(None).cast("string") if cell is None else cell
     return F.struct(F.lit(header).alias("column_name"), F.lit(reason).alias("reason"), text.alias("cell"))
