@@ -136,9 +136,9 @@ class MonthlyTable:
         return self.spark.read.schema(self.spec.schema).parquet(*current.values())
 
     def fill(self, rows: DataFrame) -> None:
-        """Replace the months that these rows fall in. Spark shares a large month among several tasks."""
-        by_month = self.spec.conform(rows).withColumn(_MONTH, self._month).hint("rebalance", _MONTH)
-        write_version(by_month, self.folder, _MONTH)
+        """Replace the months that these rows fall in. Small months share a task, and a large one gets several."""
+        by_month = self.spec.conform(rows).withColumn(_MONTH, self._month)
+        write_version(by_month.repartitionByRange(_MONTH, self.spec.key), self.folder, _MONTH)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the batch's months with ``combine(their stored rows, batch)``. The batch is read more than once."""
