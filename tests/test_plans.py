@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import UNMERGED_SHUFFLES, assert_matches_sql, plan_of, settings
 from tillroll.analysis import queries as analysis
+from tillroll.operators.constraints import orphan_keys
 from tillroll.quality import queries as quality
+from tillroll.sources.datasets import STORED_BRANCHES, STORED_FACTS, read_dataset
 from tillroll.sql import sql_for
 from tillroll.warehouse import queries as warehouse
 
@@ -34,6 +36,12 @@ def test_ids_and_latest_rows_need_no_window(spark, sample_dir, query):
     assert "Window" not in plan and "SinglePartition" not in plan
 
 
+def test_foreign_keys_are_counted_before_they_are_joined(spark, sample_dir):
+    facts, branches = (read_dataset(spark, sample_dir, spec) for spec in (STORED_FACTS, STORED_BRANCHES))
+    plan = plan_of(orphan_keys(facts, branches, "branch_id"))
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(analysis.top_product_share(spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan_of(analysis.holiday_top_product_lines(spark, sample_dir)))

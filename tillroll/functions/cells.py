@@ -39,7 +39,9 @@ def header_names(line: Column | str) -> Column:
 
 def cell_text(cell: Column) -> Column:
     """The text of one of the cells from :func:`split_cells`, or null if it is missing."""
-    return F.when(~cell.isin(*MISSING_TEXTS), _unescape(cell))
+    # Spark folds this into a constant array. Passing each text to the JVM on its own would slow down planning.
+    missing = F.split(F.lit(",".join(MISSING_TEXTS)), ",")
+    return F.when(~F.array_contains(missing, cell), _unescape(cell))
 
 
 def integer(text: Column, sql_type: str = "int") -> Column:

@@ -21,7 +21,11 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The foreign key values without a parent: ``key_value`` as text, and ``n_rows``. A null key passes."""
-    return _as_text(_key_counts(without_nulls(child, key), key).join(parent.select(key), key, "left_anti"), key)
+    counts = _key_counts(without_nulls(child, key), key)
+    # The counts are partitioned by key already, so a broadcast would save nothing. The join is not an anti join
+    # because Spark would move that ahead of the counting, and shuffle every row of a hot key to one task.
+    parents = parent.select(key, F.lit(True).alias("_found")).hint("merge")
+    return _as_text(counts.join(parents, key, "left").where(F.isnull("_found")), key)
 
 
 def orphan_rows(child: DataFrame, parents: Mapping[str, DataFrame], identity: Sequence[str]) -> DataFrame:

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from tillroll.operators.reshape import without_nulls
 from tillroll.sources.scratch import materialise
 
+MAX_BROADCAST_ROWS = 50_000
 ROWS_PER_SALT = 50_000
 _SAMPLED_PER_SALT = 50
 
 
+def shuffled_if_many(stored: DataFrame) -> DataFrame:
+    """Keep a written table with many rows from being broadcast in a join.
+
+    Spark goes by file size, and sorted keys compress so well that millions of them can look small.
+    """
+    return stored.hint("merge") if stored.count() > MAX_BROADCAST_ROWS else stored
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equally named columns in which null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -36,7 +45,7 @@ def left_join_salted(
     salts = F.coalesce("_salts", F.lit(1))
     dealt = join_null_safe(rows, hot_keys, [key], "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     repeated = lookup.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], "left").drop("_salt")
+    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def complete_groups(groups: DataFrame, first: str, second: str, zeros: Sequence[str]) -> DataFrame:

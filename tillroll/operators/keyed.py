@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_null_safe
+from tillroll.operators.joins import join_null_safe, shuffled_if_many
 from tillroll.operators.reshape import union_labelled
 
 
@@ -25,8 +25,11 @@ def latest_version(rows: DataFrame, keys: Sequence[str], written: str = "write_s
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch, and the target's rows whose keys it lacks. Both hold at most one row per key."""
-    return join_null_safe(target, batch.select(*keys), keys, "left_anti").unionByName(batch)
+    """The batch, and the target's rows whose keys it lacks. Both hold at most one row per key.
+
+    The batch is read more than once, so it should be stored. If it is small, the target is not shuffled.
+    """
+    return join_null_safe(target, shuffled_if_many(batch.select(*keys)), keys, "left_anti").unionByName(batch)
 
 
 def upsert_outcomes(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

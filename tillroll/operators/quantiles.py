@@ -33,7 +33,7 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     spans = _spans(counts, keys)
     quartiles = _interpolate(counts, spans, keys, value, QUARTILES)
     # Joining range by range keeps a large group spread over its ranges.
-    per_range = spans.select(*keys, RANGE).join(quartiles, list(keys))
+    per_range = materialise(spans.select(*keys, RANGE).join(quartiles, list(keys)), "quartiles")
     return _with_whiskers(counts.join(per_range, [*keys, RANGE]), keys, value)
 
 
@@ -59,7 +59,8 @@ def _spans(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*keys)
     end = F.sum("_size").over(group.orderBy(RANGE))
     sizes = counts.groupBy(*keys, RANGE).agg(F.sum("_n").alias("_size"))
-    return sizes.withColumns({"_start": end - F.col("_size"), "_end": end, "_last": F.sum("_size").over(group) - 1})
+    places = {"_start": end - F.col("_size"), "_end": end, "_last": F.sum("_size").over(group) - 1}
+    return materialise(sizes.withColumns(places), "spans")
 
 
 def _interpolate(

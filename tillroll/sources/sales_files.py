@@ -22,6 +22,7 @@ from tillroll.sources.scratch import materialise
 
 PARTS_SUFFIX = ".parts"
 SPLIT = ["file_id", "part", "block"]
+_FAULT_TYPE = "struct<column_name: string, reason: string, cell: string>"
 
 # For each checked column: how its text becomes a value, and the fault of a text that does not.
 _CHECKS = {
@@ -108,17 +109,22 @@ class Delivery:
 
     @classmethod
     def from_scan(cls, scan: DataFrame) -> "Delivery":
-        """From :func:`scan_files`. Within a ``SPLIT``, the parsed lines have consecutive ``row`` numbers."""
-        in_file_order = _with_row(scan).withColumn("line_no", F.struct("part", "block", "row"))
-        return cls._parse(in_file_order.where("block = 0"), _with_row(scan.where("line_text != ''")))
+        """From :func:`scan_files`. Within a ``SPLIT``, the parsed lines have consecutive ``row`` numbers.
+
+        Lines are parsed where they are read, unless one task has far too many, as with a large compressed file.
+        """
+        first_lines = materialise(_first_lines(scan), "first-lines")
+        filled_lines = _with_row(scan.where("line_text != ''"))
+        if _is_lopsided(first_lines):
+            filled_lines = filled_lines.hint("rebalance")
+        return cls._parse(file_headers(first_lines), filled_lines)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
-        return cls._parse(lines, on_all_cores(lines).where("line_text != ''"))
+        return cls._parse(materialise(file_headers(lines), "headers"), on_all_cores(lines).where("line_text != ''"))
 
     @classmethod
-    def _parse(cls, leading_lines: DataFrame, filled_lines: DataFrame) -> "Delivery":
-        headers = materialise(file_headers(leading_lines).drop("filled_lines"), "headers")
+    def _parse(cls, headers: DataFrame, filled_lines: DataFrame) -> "Delivery":
         parsed = parse_sales(filled_lines, headers).select(
             *(name for name in filled_lines.columns if name != "line_text"),
             *SALES_COLUMNS,
@@ -157,6 +163,24 @@ def _with_row(scan: DataFrame) -> DataFrame:
     return scan.withColumn("row", F.monotonically_increasing_id())
 
 
+def _first_lines(scan: DataFrame) -> DataFrame:
+    """For each file and ``task`` of a scan, its first line and its ``n_lines``. Only possible headers keep a text."""
+    lines = _with_row(scan).selectExpr(
+        "file_id",
+        "spark_partition_id() AS task",
+        "struct(struct(part, block, row) AS line_no, if(block = 0, line_text, NULL) AS line_text) AS line",
+    )
+    firsts = lines.groupBy("file_id", "task").agg(F.min("line").alias("line"), F.count("*").alias("n_lines"))
+    return firsts.select("file_id", "task", "line.*", "n_lines")
+
+
+def _is_lopsided(first_lines: DataFrame) -> bool:
+    """Whether one task of a scan has more than twice a core's fair share of the lines."""
+    tasks = first_lines.groupBy("task").agg(F.sum("n_lines").alias("n_lines"))
+    largest, total = tasks.agg(F.max("n_lines"), F.sum("n_lines")).first()
+    return total is not None and largest > 2 * total / first_lines.sparkSession.sparkContext.defaultParallelism
+
+
 def _faults(cells: Mapping[str, Column]) -> Column:
     """A line's faults, from its cells and its typed columns. Listing them is slow, so most lines skip it."""
     checks = [(F.isnull(cell_text(cells["quantity"])), _fault(SALES_HEADERS["quantity"], "missing"))]
@@ -169,5 +193,4 @@ def _faults(cells: Mapping[str, Column]) -> Column:
 
 
 def _fault(header: str, reason: str, cell: Column | None = None) -> Column:
-    text = F.lit(None).cast("string") if cell is None else cell
-    return F.struct(F.lit(header).alias("column_name"), F.lit(reason).alias("reason"), text.alias("cell"))
+    return F.struct(F.lit(header), F.lit(reason), F.lit(cell)).cast(_FAULT_TYPE)

@@ -29,7 +29,7 @@ def upsert_into(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> D
     before = table.read()
     batch = materialise(table.spec.conform(batch), "batch")
     table.merge(batch, partial(upsert, keys=keys))
-    return join_null_safe(table.read(), upsert_outcomes(before, batch, keys), keys)
+    return join_null_safe(table.read(), upsert_outcomes(before, batch, keys).hint("merge"), keys)
 
 
 def refresh_branches(table: Table, raw: DataFrame) -> DataFrame:
