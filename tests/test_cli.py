@@ -1,11 +1,14 @@
 """The command line, from files to exit status."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests import example
 from tillroll import cli
+from tillroll.catalogue import QUERY_MODULES, queries_in
 
 
 @pytest.fixture
@@ -29,6 +32,16 @@ def test_load_and_audit(spark, run, tmp_path):
     assert status == cli.FINDINGS and "fact_sales" in output and "Home" in output
 
 
+def test_watch_lands_only_new_files(spark, run, tmp_path):
+    place = ["--namespaces", "watched_normalised", "watched_star", "--location", tmp_path / "warehouse"]
+    for day, lines in (("monday", example.LINES), ("tuesday", example.LATER_LINES)):
+        example.deliver(tmp_path / "inbox" / day, lines)
+        status, output = run("watch", "--inbox", tmp_path / "inbox", "--checkpoint", tmp_path / "seen", *place)
+        assert status == 0 and "landed" in output
+    spark.catalog.refreshTable("watched_normalised.raw_sales")
+    assert spark.table("watched_normalised.raw_sales").count() == 10
+
+
 def test_check_names_what_to_mend(spark, run, tmp_path):
     # The misspelt header and the bad quantity are made up for the test.
     example.write_lines(tmp_path / "in" / "header.csv", [example.HEADER.replace("Rating", "Ratnig")])
@@ -45,6 +58,11 @@ def test_holidays_fills_the_file(run, tmp_path):
     assert status == 0 and "Eve" in output and (tmp_path / "holidays.csv").is_file()
 
 
+def test_the_documented_queries_are_the_ones_that_exist():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.M)
+    assert documented == list(queries_in(*QUERY_MODULES))
+
+
 def test_query_stores_its_result(spark, run, sample_dir, tmp_path):
     assert run("query", "monthly_sales", "--data", sample_dir, "--output", tmp_path / "months") == (0, "")
     assert spark.read.parquet(str(tmp_path / "months")).count() == 12

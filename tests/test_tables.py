@@ -14,6 +14,7 @@ from tillroll.sources.database import Database
 from tillroll.sources.progress import Progress
 from tillroll.sources.scratch import CHECKPOINT_SETTING, materialise
 from tillroll.sources.tables import MonthlyTable, Table
+from tillroll.warehouse.maintenance import upsert_whole
 
 NOTES = TableSpec("notes", dict(note_id=BIGINT, text=TEXT))
 DIARY = TableSpec("diary", dict(day=DATE, text=TEXT))
@@ -63,6 +64,13 @@ def test_the_highest_key_is_found_whatever_the_hint(notes):
     assert [notes.highest_key(hint) for hint in (None, 1, 2, 50)] == [2] * 4
 
 
+def test_a_table_is_rewritten_only_for_a_key_that_it_holds(spark, notes):
+    upsert_whole(notes, frame(spark, NOTES.ddl, [(3, "c")]), ["note_id"])
+    assert notes.superseded() == []
+    upsert_whole(notes, frame(spark, NOTES.ddl, [(3, "C"), (4, "d")]), ["note_id"])
+    assert tuples(notes.read()) == [(1, "a"), (2, "b"), (3, "C"), (4, "d")]
+
+
 def test_a_merge_rewrites_only_its_months(spark, diary):
     diary.merge(frame(spark, DIARY.ddl, [(FEBRUARY, "B"), (None, "C")]), partial(upsert, keys=["day"]))
     assert_same_rows(diary.read(), [(JANUARY, "a"), (FEBRUARY, "B"), (None, "C")])

@@ -15,6 +15,9 @@ from tillroll.session import build_session
 from tillroll.sources.holiday_files import cached_holidays, read_response_files
 from tillroll.sources.sales_files import read_lines
 from tillroll.sources.scratch import clear_scratch
+from tillroll.streaming.loads import start_landing
+from tillroll.streaming.runner import journal_of
+from tillroll.warehouse.landing import read_receipts
 from tillroll.warehouse.store import Warehouse
 
 SHOWN_ROWS = 50
@@ -33,6 +36,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(receipts.where("status = 'rejected'").select("file_id", "reasons"))
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Land each sales file that appears in an inbox, once. Follow it with a load to bring the layers up to date."""
+    warehouse = Warehouse.named(spark, *args.namespaces, args.location).create()
+    start_landing(args.inbox, warehouse.raw, args.checkpoint, args.every).awaitTermination()
+    _show(read_receipts(spark, journal_of(args.checkpoint)).orderBy("loaded_at", "file_id", ascending=False))
+    return 0
+
+
 def audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the stored warehouse's keys and required columns, and reconcile its layers."""
     warehouse = Warehouse.named(spark, *args.namespaces, args.location).create()
@@ -82,6 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
         "namespaces": dict(nargs=2, default=["sales_normalised", "sales_star"], metavar=("NORMALISED", "STAR")),
         "location": dict(help="folder for namespaces that the catalog does not know yet"),
         "incremental": dict(action="store_true", help="add the new rows instead of rebuilding the layers"),
+        "inbox": dict(required=True, help="folder that sales CSV files are moved into"),
+        "checkpoint": dict(required=True, help="folder that remembers which files have been seen"),
+        "every": dict(help="keep running and look this often, such as '5 minutes'"),
         "output": dict(required=True, help="new folder for the result"),
         "file": dict(required=True, help="holiday CSV file"),
         "responses": dict(required=True, help="saved answers of the holiday service, one per file"),
@@ -95,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", **options[name])
         return sub
 
-    add(load, "sales", "holidays", "namespaces", "location", "incremental")
+    loading = add(load, "holidays", "namespaces", "location", "incremental")
+    loading.add_argument("--sales", help="folder of sales CSV files; without it, the layers only catch up")
+    add(watch, "inbox", "checkpoint", "every", "namespaces", "location")
     add(audit, "namespaces", "location")
     add(check, "sales", "output")
     add(analyse, "sales", "holidays", "output")

@@ -77,8 +77,9 @@ class TableSpec:
         return ", ".join(f"`{name}` {data_type.simpleString()}" for name, data_type in self.columns.items())
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        """This table without rows."""
-        return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()))
+        """This table without rows, in a form that lets Spark drop the joins that it is in."""
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items())
+        return spark.range(1).select(*nulls).limit(0)
 
     def plus(self, **columns: DataType) -> "TableSpec":
         """The same table with further columns at its end."""

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_null_safe
+from tillroll.operators.joins import join_null_safe, shuffled_if_many
 from tillroll.operators.keyed import latest_per_key, latest_version, upsert, upsert_outcomes
 from tillroll.schema import require_rows
 from tillroll.sources.scratch import materialise
@@ -21,8 +21,17 @@ def compact(table: Table, keys: Sequence[str], order: Sequence[str]) -> None:
     table.replace(latest_per_key(table.read(), keys, order))
 
 
-def upsert_into(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch with one row per key into a table. Returns the table's rows, each with its ``outcome``.
+def upsert_whole(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Merge a batch with one row per key into an unpartitioned table, which is rewritten only if it has such a key."""
+    stored, batch = table.read(), materialise(table.spec.conform(batch), "batch")
+    if join_null_safe(stored.select(*keys), shuffled_if_many(batch.select(*keys)), keys, "left_semi").isEmpty():
+        table.append(batch)
+    else:
+        table.replace(upsert(stored, batch, keys))
+
+
+def upsert_by_month(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge a batch with one row per key into the months that it touches. Returns all rows, each with its ``outcome``.
 
     Merging the same batch again changes nothing, and a merge that stops leaves the table as it was.
     """

@@ -179,7 +179,7 @@ def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     table = MonthlyTable(spark, scratch_folder(spark, "invoices"), spec, "invoice_date")
     table.fill(latest_per_key(read_dataset(spark, data_dir, STORED_INVOICES), STORED_INVOICE_KEY, ["write_seq"]))
     batch = nds_invoices(spark, data_dir).withColumnsRenamed({"date": "invoice_date", "time": "invoice_time"})
-    return maintenance.upsert_into(table, batch, STORED_INVOICE_KEY)
+    return maintenance.upsert_by_month(table, batch, STORED_INVOICE_KEY)
 
 
 def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
