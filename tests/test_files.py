@@ -8,14 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.example import HEADER, LINES, write_lines
-from tests.support import frame, settings, tuples
+from tests.support import UNMERGED_SHUFFLES, frame, settings, tuples
 from tillroll.analysis.profile import describe_numeric
 from tillroll.quality.files import faults
 from tillroll.schema import RAW_SALES, MissingColumnsError
+from tillroll.sources.csv_lines import read_lines
 from tillroll.sources.holiday_files import cached_holidays, read_holiday_file, read_response_files
 from tillroll.sources.inferred_csv import read_inferred
 from tillroll.sources.progress import Progress
-from tillroll.sources.sales_files import Delivery, read_lines
+from tillroll.sources.sales_files import Delivery
 from tillroll.sources.tables import Table
 from tillroll.warehouse.landing import land
 
@@ -48,6 +49,16 @@ def test_rows_land_in_file_order_however_files_are_split(spark, tmp_path, broadc
     assert tuples(raw.read().select("loaded_at").distinct()) == tuples(receipts.select("loaded_at").distinct())
 
 
+def test_a_file_that_cannot_be_split_is_still_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *numbered_lines(1, 500)]).encode()))
+    raw = Table.working_copy(RAW_SALES, RAW_SALES.empty(spark))
+    with settings(spark, UNMERGED_SHUFFLES):
+        delivery = Delivery.from_folder(spark, str(tmp_path))
+        land(delivery, raw, Progress(spark, str(tmp_path / "journal"), 1))
+    assert len(delivery.lines.inputFiles()) > 1
+    assert sorted(raw.read().select("src_seq", "invoice_id").collect()) == [(n, str(n)) for n in range(1, 500)]
+
+
 def test_a_rejection_gives_every_reason(spark, tmp_path):
     files = {
         "bare": [HEADER],

@@ -12,8 +12,8 @@ from tillroll.plans.analysis import analyse_sales
 from tillroll.plans.loads import load_warehouse
 from tillroll.quality import files, layers
 from tillroll.session import build_session
+from tillroll.sources.csv_lines import read_lines
 from tillroll.sources.holiday_files import cached_holidays, read_response_files
-from tillroll.sources.sales_files import read_lines
 from tillroll.sources.scratch import clear_scratch
 from tillroll.streaming.loads import start_landing
 from tillroll.streaming.runner import journal_of

@@ -9,9 +9,10 @@ from tillroll.analysis import holidays, profile, sales
 from tillroll.analysis.features import prepare_sales
 from tillroll.schema import CATEGORY_COLUMNS, SALES_COLUMNS
 from tillroll.session import run_together
+from tillroll.sources.csv_lines import SPLIT
 from tillroll.sources.folders import names_in
 from tillroll.sources.holiday_files import read_holiday_file
-from tillroll.sources.sales_files import SPLIT, Delivery
+from tillroll.sources.sales_files import Delivery
 from tillroll.sources.scratch import write_and_read
 
 Report = Callable[[DataFrame], DataFrame]

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reshape import without_nulls
 from tillroll.session import on_all_cores
-from tillroll.sources.sales_files import file_headers, parse_sales, required_headers
+from tillroll.sources.csv_lines import file_headers
+from tillroll.sources.sales_files import missing_headers, parse_sales, required_headers
 from tillroll.sources.scratch import materialise, write_and_read
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Each file's missing and extra columns, joined by ``|``, and its number of data lines."""
     extra = F.filter("names", lambda name: ~F.array_contains(required_headers(), name))
-    return file_headers(lines).select(
+    headers = file_headers(lines).withColumn("missing", missing_headers())
+    return headers.select(
         "file_id",
         F.expr("size(missing) = 0 AS header_ok"),
         F.array_join("missing", "|").alias("missing_columns"),

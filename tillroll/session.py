@@ -12,6 +12,8 @@ MAX_CONCURRENT_JOBS = 10
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # If a lookup outgrows the broadcast threshold, split the hot key of its join even at the cost of a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles several hundred stages. With the default of 100, every micro-batch would compile them again.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cells import cell_text, integer, number
 from tillroll.session import on_all_cores
-from tillroll.sources.sales_files import file_headers, read_lines, with_cells
+from tillroll.sources.csv_lines import file_headers, read_lines, with_cells
 from tillroll.sources.scratch import materialise
 
 # Column types from the narrowest to the widest, and how a text is read as each.

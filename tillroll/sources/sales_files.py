@@ -1,27 +1,20 @@
-"""Reading delivered sales CSV files by header name, and judging each as sound or not.
-
-Files are handled as *lines*: rows of ``file_id``, ``line_no`` and ``line_text``. A file's lowest-numbered line is
-its header. Lines are parsed wherever Spark reads them, so a large file is shared among many tasks, and files may
-order their columns differently.
-"""
+"""Reading delivered sales CSV files by header name, and judging each as sound or not."""
 
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.cells import cell_text, header_names, integer, number, split_cells
+from tillroll.functions.cells import cell_text, integer, number
 from tillroll.functions.dates import us_date
 from tillroll.schema import DOUBLE, SALES_COLUMNS, SALES_HEADERS
 from tillroll.session import on_all_cores
+from tillroll.sources.csv_lines import file_headers, headers_and_lines, scan_files, with_cells
 from tillroll.sources.scratch import materialise
 
-PARTS_SUFFIX = ".parts"
-SPLIT = ["file_id", "part", "block"]
 _FAULT_TYPE = "struct<column_name: string, reason: string, cell: string>"
 
 # For each checked column: how its text becomes a value, and the fault of a text that does not.
@@ -32,50 +25,13 @@ _CHECKS = {
 }
 
 
-def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``line_text`` of all files under a folder, with the ``part`` and ``block`` of the file that it is in.
-
-    ``file_id`` is the file's path. A large file may be delivered in pieces, as a folder ``<name>.parts``: its
-    files count as one, in order of their names, and only the first has a header.
-    """
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"substring_index(_metadata.file_path, '{PARTS_SUFFIX}/', 1) AS file_id",
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS block",
-        "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
-    )
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under a folder, numbered from 1 as an editor shows them."""
-    lines = materialise(_with_row(scan_files(spark.read, folder)), "lines")
-    shifts = materialise(split_shifts(lines), "splits")
-    return lines.join(shifts, SPLIT).selectExpr("file_id", "row + shift + 1 AS line_no", "line_text")
-
-
-def split_shifts(lines: DataFrame) -> DataFrame:
-    """For each ``SPLIT`` of a scan, the ``shift`` that turns a line's ``row`` into its place in its file, from 0."""
-    splits = lines.groupBy(*SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("part", "block"))
-    return splits.select(*SPLIT, (lines_so_far - F.col("n_lines") - F.col("first_row")).alias("shift"))
-
-
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_no``, ``header_text``, its column ``names`` and the required ones ``missing``."""
-    first = F.min_by(F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text")), "line_no")
-    headers = lines.groupBy("file_id").agg(first.alias("header"), F.expr("count_if(line_text != '') AS filled_lines"))
-    named = headers.select("file_id", "header.*", "filled_lines").withColumn("names", header_names("header_text"))
-    return named.withColumn("missing", F.array_except(required_headers(), "names"))
-
-
 def required_headers() -> Column:
     return F.lit(list(SALES_HEADERS.values()))
 
 
-def with_cells(lines: DataFrame) -> DataFrame:
-    """Add ``cells`` to lines that carry their header's ``width``; null if the line is malformed."""
-    split = lines.withColumn("cells", split_cells(F.col("line_text")))
-    return split.withColumn("cells", F.expr("if(size(cells) <= width, cells, NULL)"))
+def missing_headers() -> Column:
+    """The required headers that are not among a file's ``names``, in their usual order."""
+    return F.array_except(required_headers(), "names")
 
 
 def parse_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -85,7 +41,7 @@ def parse_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     sound line has null.
     """
     positions = F.transform(required_headers(), lambda header: (F.array_position("names", header) - 1).cast("int"))
-    layouts = headers.where("size(missing) = 0").select(
+    layouts = headers.where(F.size(missing_headers()) == 0).select(
         "file_id", "header_no", "header_text", F.size("names").alias("width"), positions.alias("positions")
     )
     cells = {name: F.expr(f"get(cells, positions[{position}])") for position, name in enumerate(SALES_COLUMNS)}
@@ -109,18 +65,12 @@ class Delivery:
 
     @classmethod
     def from_scan(cls, scan: DataFrame) -> "Delivery":
-        """From :func:`scan_files`. Within a ``SPLIT``, the parsed lines have consecutive ``row`` numbers.
-
-        Lines are parsed where they are read, unless one task has far too many, as with a large compressed file.
-        """
-        first_lines = materialise(_first_lines(scan), "first-lines")
-        filled_lines = _with_row(scan.where("line_text != ''"))
-        if _is_lopsided(first_lines):
-            filled_lines = filled_lines.hint("rebalance")
-        return cls._parse(file_headers(first_lines), filled_lines)
+        """From a scan of files, or a micro-batch of one. The lines keep their place, so they can be landed."""
+        return cls._parse(*headers_and_lines(scan))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
+        """From a table of numbered lines, to be judged and read."""
         return cls._parse(materialise(file_headers(lines), "headers"), on_all_cores(lines).where("line_text != ''"))
 
     @classmethod
@@ -141,7 +91,7 @@ class Delivery:
             F.expr("if(count_if(is_header) > 1, array('repeated_header: *'), array()) AS header_reasons"),
             F.expr("array_distinct(flatten(collect_set(reasons) FILTER (WHERE NOT is_header))) AS line_reasons"),
         )
-        absent = F.expr("transform(missing, header -> concat('missing_column: ', header))")
+        absent = F.transform(missing_headers(), lambda header: F.concat(F.lit("missing_column: "), header))
         reasons = F.sort_array(F.coalesce(F.concat("header_reasons", "line_reasons"), absent))
         files = self.headers.join(found, "file_id", "left").withColumn("reasons", reasons)
         return files.selectExpr(
@@ -159,28 +109,6 @@ class Delivery:
         return self.data_lines().join(verdicts.where("is_sound"), "file_id", "left_semi")
 
 
-def _with_row(scan: DataFrame) -> DataFrame:
-    return scan.withColumn("row", F.monotonically_increasing_id())
-
-
-def _first_lines(scan: DataFrame) -> DataFrame:
-    """For each file and ``task`` of a scan, its first line and its ``n_lines``. Only possible headers keep a text."""
-    lines = _with_row(scan).selectExpr(
-        "file_id",
-        "spark_partition_id() AS task",
-        "struct(struct(part, block, row) AS line_no, if(block = 0, line_text, NULL) AS line_text) AS line",
-    )
-    firsts = lines.groupBy("file_id", "task").agg(F.min("line").alias("line"), F.count("*").alias("n_lines"))
-    return firsts.select("file_id", "task", "line.*", "n_lines")
-
-
-def _is_lopsided(first_lines: DataFrame) -> bool:
-    """Whether one task of a scan has more than twice a core's fair share of the lines."""
-    tasks = first_lines.groupBy("task").agg(F.sum("n_lines").alias("n_lines"))
-    largest, total = tasks.agg(F.max("n_lines"), F.sum("n_lines")).first()
-    return total is not None and largest > 2 * total / first_lines.sparkSession.sparkContext.defaultParallelism
-
-
 def _faults(cells: Mapping[str, Column]) -> Column:
     """A line's faults, from its cells and its typed columns. Listing them is slow, so most lines skip it."""
     checks = [(F.isnull(cell_text(cells["quantity"])), _fault(SALES_HEADERS["quantity"], "missing"))]

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.keyed import latest_per_key
 from tillroll.schema import BIGINT, FACT_SALES, INVOICES
+from tillroll.sources.csv_lines import scan_files
 from tillroll.sources.progress import Progress
-from tillroll.sources.sales_files import Delivery, scan_files
+from tillroll.sources.sales_files import Delivery
 from tillroll.sources.tables import MonthlyTable, Table
 from tillroll.streaming.runner import computing_once, file_stream, journal_of, start_stream
 from tillroll.warehouse.landing import land
