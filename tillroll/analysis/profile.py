@@ -15,6 +15,7 @@ QUARTILE_COLUMNS = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in an order. Each task sends on only its own first ``n``."""
     return rows.orderBy(*order).limit(n)
 
 

@@ -85,6 +85,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. A command's docstring is its help text."""
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     options = {
@@ -125,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, clear its working space, and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)

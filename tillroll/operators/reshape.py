@@ -14,6 +14,7 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def columns_of_type(rows: DataFrame, kind: type[DataType]) -> list[str]:
+    """The names of the columns of one kind of type, such as ``NumericType``."""
     return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
 
 

@@ -46,6 +46,7 @@ def read_checked(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
 
 
 def read_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold lines that have been landed so far."""
     return read_dataset(spark, data_dir, RAW_SALES)
 
 

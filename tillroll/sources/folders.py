@@ -37,6 +37,7 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder, and fail if the file system declines."""
     file_system, location = hadoop_path(spark, source)
     if not file_system.rename(location, hadoop_path(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")

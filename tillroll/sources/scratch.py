@@ -52,6 +52,7 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, where every task sees the same disk and memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -43,9 +43,11 @@ class Namespace:
 
     @cached_property
     def folder(self) -> str:
+        """Where the catalog keeps this namespace, which must exist."""
         return self.spark.catalog.getDatabase(self.name).locationUri
 
     def table_names(self) -> list[str]:
+        """The bare names of the tables that the catalog lists here."""
         listing = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": self.name})
         return [table.tableName for table in listing.collect() if not table.isTemporary]
 
@@ -80,6 +82,7 @@ class Table:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows, matched by column name, without rewriting the stored ones."""
         self.spec.conform(rows).write.saveAsTable(self.name, "parquet", "append")
 
     def replace(self, rows: DataFrame) -> None:

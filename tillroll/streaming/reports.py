@@ -65,6 +65,7 @@ def start_monthly_report(rows: DataFrame, table: Table, checkpoint: str, every:
 
 
 def daily_report_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    """The table of sales per branch and day in a folder, partitioned by month."""
     return MonthlyTable(spark, folder, DAILY_REPORT, "sale_date")
 
 

@@ -11,6 +11,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they appear. Limiting the files per batch keeps a backlog from becoming one huge batch."""
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
