@@ -1,10 +1,12 @@
 """Joins for null keys, hot keys and empty groups."""
 
+import json
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.reshape import without_nulls
@@ -12,6 +14,8 @@ from tillroll.sources.scratch import materialise
 
 MAX_BROADCAST_ROWS = 50_000
 ROWS_PER_SALT = 50_000
+SALT = "_salt"
+SALTS = "_salts"
 _SAMPLED_PER_SALT = 50
 
 
@@ -30,22 +34,62 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task, by their hash, and into how many shares each is split.
+
+    They come from a sample, which affects the balance of a shuffle and never its result. The heaviest
+    ``MAX_BROADCAST_ROWS`` keys are noted, so any other key holds at most one in that many rows.
+    """
+
+    keys: Sequence[str]
+    shares: Mapping[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> "HotKeys":
+        sample = rows.select(*keys).sample(min(1.0, _SAMPLED_PER_SALT / rows_per_salt), seed=0)
+        n_salts = F.least(F.ceil(F.count("*") / _SAMPLED_PER_SALT), F.lit(4 * shuffle_partitions(rows)))
+        hot = sample.groupBy(F.xxhash64(*keys)).agg(n_salts.alias(SALTS)).where(F.col(SALTS) > 1)
+        return cls(keys, dict(hot.orderBy(F.desc(SALTS)).limit(MAX_BROADCAST_ROWS).collect()))
+
+    def deal(self, rows: DataFrame, row_id: Column | str) -> DataFrame:
+        """Add ``SALTS``, the number of shares of each row's key, and ``SALT``, the share that its id picks."""
+        return self._with_salts(rows).withColumn(SALT, F.pmod(F.xxhash64(row_id), SALTS))
+
+    def left_join(self, rows: DataFrame, lookup: DataFrame, row_id: Column | str) -> DataFrame:
+        """Shuffle both sides by key and share. A hot key's lookup rows are repeated for each of its shares."""
+        if not self.shares:
+            return rows.join(lookup.hint("merge"), list(self.keys), "left")
+        repeated = self._with_salts(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+        dealt = self.deal(rows, row_id).drop(SALTS)
+        return dealt.join(repeated.drop(SALTS).hint("merge"), [*self.keys, SALT], "left").drop(SALT)
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        if not self.shares:
+            return rows.withColumn(SALTS, F.lit(1))
+        entries = F.from_json(F.lit(json.dumps(self.shares)), "map<string, bigint>")
+        hot = rows.sparkSession.range(1).select(F.explode(entries).alias("_hash", SALTS))
+        joined = rows.join(F.broadcast(hot), F.xxhash64(*self.keys) == F.col("_hash").cast("bigint"), "left")
+        return joined.withColumn(SALTS, F.coalesce(SALTS, F.lit(1))).drop("_hash")
+
+
 def left_join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    row_id: Column | str,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left join a lookup that is too large to broadcast, spreading the rows of hot keys over many tasks.
+    """Left join a lookup that is too large to broadcast, spreading the rows of hot keys, null included, by id."""
+    keys = [key] if isinstance(key, str) else key
+    return HotKeys.find(rows, keys, rows_per_salt).left_join(rows, lookup, row_id)
 
-    A sample estimates how many tasks each key needs, the null key included. The key's rows are dealt out by
-    ``row_id`` and its lookup row is repeated for each share. The sample affects the balance, never the result.
-    """
-    sample = rows.select(key).sample(min(1.0, _SAMPLED_PER_SALT / rows_per_salt), seed=0)
-    n_salts = F.least(F.ceil(F.count("*") / _SAMPLED_PER_SALT), F.lit(4 * _shuffle_partitions(rows)))
-    hot_keys = materialise(sample.groupBy(key).agg(n_salts.alias("_salts")).where("_salts > 1"), "hot-keys")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = join_null_safe(rows, hot_keys, [key], "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
-    repeated = lookup.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], "left").drop("_salt")
+def left_join_lookup(rows: DataFrame, stored: DataFrame, key: str | Sequence[str], row_id: Column | str) -> DataFrame:
+    """Left join a written table of narrow rows: by broadcast if a count shows that they are few, else salted."""
+    if stored.count() > MAX_BROADCAST_ROWS:
+        return left_join_salted(rows, stored, key, row_id)
+    return rows.join(F.broadcast(stored), key if isinstance(key, str) else list(key), "left")
 
 
 def complete_groups(groups: DataFrame, first: str, second: str, zeros: Sequence[str]) -> DataFrame:
@@ -55,7 +99,7 @@ def complete_groups(groups: DataFrame, first: str, second: str, zeros: Sequence[
     in the ``zeros`` columns and null elsewhere. The grid is laid out from distinct values, block by block, so
     the work equals the size of the result and no task holds all values of either key.
     """
-    n_blocks = _shuffle_partitions(groups)
+    n_blocks = shuffle_partitions(groups)
     firsts = without_nulls(groups.select(first), first).distinct()
     seconds = without_nulls(groups.select(second), second).distinct()
     grid = firsts.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(
@@ -64,5 +108,6 @@ def complete_groups(groups: DataFrame, first: str, second: str, zeros: Sequence[
     return grid.drop("_block").join(groups, [first, second], "left").fillna(0, list(zeros))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The most tasks that a shuffle of these rows is dealt to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
