@@ -7,11 +7,21 @@ from tillroll.llm import corpus, mixing
 from tillroll.llm.corpus import read_on_all_cores, read_table
 from tillroll.llm.decontamination import find_benchmark_passages
 from tillroll.llm.exact_duplicates import even_spaces, find_exact_duplicates
+from tillroll.llm.licenses import scan_licenses
+from tillroll.llm.main_text import with_main_text
+from tillroll.llm.near_duplicates import find_near_duplicates
 from tillroll.llm.pieces import tokenizer_path
+from tillroll.llm.pseudo_likelihood import fit_masked_model, score_documents
 from tillroll.llm.token_counts import with_token_counts
 from tillroll.llm.toxicity import with_toxicity
 
 
+def pseudo_likelihood_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How typical each document is, under a masked language model trained on all of them."""
+    docs = read_on_all_cores(spark, corpus_dir, "documents")
+    return score_documents(docs, fit_masked_model(docs))
+
+
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with the size and the target of its source."""
     sizes = mixing.measure(read_on_all_cores(spark, corpus_dir, "documents"))
@@ -24,6 +34,22 @@ def toxicity_grades(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return graded.select("doc_id", "toxic", "toxic_probability", "expected_severity")
 
 
+def license_notices(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licenses whose wording each document holds, and where."""
+    return scan_licenses(read_on_all_cores(spark, corpus_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length in code points."""
+    extracted = with_main_text(read_on_all_cores(spark, corpus_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing three quarters of their five-word shingles."""
+    return find_near_duplicates(read_on_all_cores(spark, corpus_dir, "documents"))
+
+
 def benchmark_overlaps(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether each document holds benchmark passages, and where."""
     docs = read_on_all_cores(spark, corpus_dir, "documents")
