@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -33,13 +34,19 @@ def stop_after(owner: type, method: str, when: Callable[[object], bool] = lambda
     original = getattr(owner, method)
 
     def work_and_stop(self, *arguments):
-        original(self, *arguments)
+        result = original(self, *arguments)
         if when(self):
             raise Stopped(method)
+        return result
 
     return patch.object(owner, method, work_and_stop)
 
 
+def stop_before(owner: type, method: str):
+    """A context in which a method crashes instead of doing its work."""
+    return patch.object(owner, method, side_effect=Stopped(method))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
@@ -63,6 +70,15 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(schema, [dict(zip(schema.names, row, strict=True)) for row in rows]), schema)
 
 
+def rows_of(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFrame:
+    """A table in which the columns that a row does not give are null."""
+    return spark.createDataFrame(_arrow(spec.schema, rows), spec.schema)
+
+
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
 def write_dataset(folder: Path, spec: TableSpec, rows: Iterable[dict], name: str | None = None) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(spec.schema, rows), folder / f"{name or spec.name}.parquet")

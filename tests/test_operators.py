@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import UNMERGED_SHUFFLES, assert_same_rows, frame, settings, tuples
+from tests.support import UNMERGED_SHUFFLES, assert_same_rows, frame, plan_of, settings, tuples
 from tillroll.operators import constraints, joins, keyed, moments, ordering, quantiles, ranking
 from tillroll.schema import BIGINT, MONEY, TEXT, MissingColumnsError, TableSpec
 
@@ -144,3 +144,9 @@ def test_conform_orders_casts_and_fills_defaults(spark):
     assert [tuple(map(str, row)) for row in conformed.collect()] == [("7", "26.14", "1")]
     with pytest.raises(MissingColumnsError, match="key, amount"):
         spec.conform(frame(spark, "KEY int", []))
+
+
+def test_a_running_total_crosses_tasks_without_gathering_the_rows(spark):
+    totals = ordering.with_running_total(spark.range(1000).repartition(5), ["id"], "id", "so_far")
+    assert "SinglePartition" not in plan_of(totals)
+    assert sorted(totals.collect()) == [(n, n * (n + 1) // 2) for n in range(1000)]

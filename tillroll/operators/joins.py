@@ -19,12 +19,18 @@ SALTS = "_salts"
 _SAMPLED_PER_SALT = 50
 
 
-def shuffled_if_many(stored: DataFrame) -> DataFrame:
-    """Keep a written table with many rows from being broadcast in a join.
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the session allows broadcasts, and a written table of narrow rows has few enough for one.
 
     Spark goes by file size, and sorted keys compress so well that millions of them can look small.
     """
-    return stored.hint("merge") if stored.count() > MAX_BROADCAST_ROWS else stored
+    allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """A written table that a join broadcasts if it :func:`fits_broadcast`, and otherwise shuffles."""
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,7 +93,7 @@ def left_join_salted(
 
 def left_join_lookup(rows: DataFrame, stored: DataFrame, key: str | Sequence[str], row_id: Column | str) -> DataFrame:
     """Left join a written table of narrow rows: by broadcast if a count shows that they are few, else salted."""
-    if stored.count() > MAX_BROADCAST_ROWS:
+    if not fits_broadcast(stored):
         return left_join_salted(rows, stored, key, row_id)
     return rows.join(F.broadcast(stored), key if isinstance(key, str) else list(key), "left")
 
@@ -99,7 +105,7 @@ def complete_groups(groups: DataFrame, first: str, second: str, zeros: Sequence[
     in the ``zeros`` columns and null elsewhere. The grid is laid out from distinct values, block by block, so
     the work equals the size of the result and no task holds all values of either key.
     """
-    n_blocks = shuffle_partitions(groups)
+    groups, n_blocks = materialise(groups, "groups"), shuffle_partitions(groups)
     firsts = without_nulls(groups.select(first), first).distinct()
     seconds = without_nulls(groups.select(second), second).distinct()
     grid = firsts.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_null_safe, shuffled_if_many
+from tillroll.operators.joins import join_null_safe, sized_for_join
 from tillroll.operators.reshape import union_labelled
 
 
@@ -19,6 +19,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*(name if name in keys else f"_latest.`{name}`" for name in rows.columns))
 
 
+def smallest(value: Column) -> Column:
+    """Aggregate: ``min`` of a text or struct, for groups of which each task sees only a few.
+
+    For such a minimum alone, Spark sorts all rows. Beside a collecting aggregate, it uses a hash table instead.
+    """
+    return F.when(F.size(F.collect_set(F.lit(None).cast("int"))) == 0, F.min(value))
+
+
 def latest_version(rows: DataFrame, keys: Sequence[str], written: str = "write_seq") -> DataFrame:
     """Each key's row with the highest ``_version`` and, among those, the one written last."""
     return latest_per_key(rows, keys, ["_version", written])
@@ -29,7 +37,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
     The batch is read more than once, so it should be stored. If it is small, the target is not shuffled.
     """
-    return join_null_safe(target, shuffled_if_many(batch.select(*keys)), keys, "left_anti").unionByName(batch)
+    return join_null_safe(target, sized_for_join(batch.select(*keys)), keys, "left_anti").unionByName(batch)
 
 
 def upsert_outcomes(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

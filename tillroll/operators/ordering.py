@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialise
@@ -37,5 +38,18 @@ def with_sequence(rows: DataFrame, order: Sequence[Column | str], name: str, sta
     for range_no, first_row, n_rows in sorted(sizes):
         shifts[range_no] = next_number - first_row
         next_number += n_rows
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), RANGE)
-    return ranges.withColumn(name, shift + F.col(_ROW)).drop(RANGE, _ROW)
+    return ranges.withColumn(name, _of_range(shifts) + F.col(_ROW)).drop(RANGE, _ROW)
+
+
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number column up to and including each row, in an order that leaves no ties."""
+    ranges = sorted_ranges(rows, order)
+    # One row per task of the sort, however many rows there are.
+    totals = dict(ranges.groupBy(RANGE).agg(F.sum(value)).collect())
+    before = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    within = F.sum(value).over(Window.partitionBy(RANGE).orderBy(*order))
+    return ranges.withColumn(name, _of_range(before) + within).drop(RANGE)
+
+
+def _of_range(numbers: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<bigint>"), RANGE)

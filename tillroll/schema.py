@@ -56,13 +56,15 @@ def require_rows(rows: DataFrame, description: str) -> None:
 class TableSpec:
     """A table's name and typed columns, with the constraints that audits check.
 
-    The first column is the primary key. A foreign key has the name of its parent's primary key.
+    The first column is the primary key. A foreign key has the name of its parent's primary key. A table that is
+    ``stored_by`` some columns lies in folders by the first, a date, and within a date in order of the others.
     """
 
     name: str
     columns: Mapping[str, DataType]
     parents: tuple["TableSpec", ...] = ()
     required: tuple[str, ...] = ()
+    stored_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -85,6 +87,10 @@ class TableSpec:
         """The same table with further columns at its end."""
         return replace(self, columns={**self.columns, **columns})
 
+    def by_date(self, date: str, *order: str) -> "TableSpec":
+        """The same table, stored by a date and then in the order of further columns."""
+        return replace(self, stored_by=(date, *order))
+
     def without(self, *names: str) -> "TableSpec":
         """The same table less some columns."""
         return replace(self, columns={name: kind for name, kind in self.columns.items() if name not in names})
@@ -129,7 +135,11 @@ SALES_HEADERS = {name: header for header, name, _ in SALES_FILE_COLUMNS}
 SALES_COLUMNS = {name: data_type for _, name, data_type in SALES_FILE_COLUMNS}
 CATEGORY_COLUMNS = ("branch", "city", "customer_type", "gender", "product_line", "payment")
 
-RAW_SALES = TableSpec("raw_sales", dict(src_seq=BIGINT, **SALES_COLUMNS, loaded_at=TIMESTAMP))
+RAW_SALES = TableSpec(
+    "raw_sales",
+    dict(src_seq=BIGINT, **SALES_COLUMNS, loaded_at=TIMESTAMP),
+    stored_by=("sale_date", "invoice_id", "src_seq"),
+)
 
 CITIES = TableSpec("cities", dict(city_id=TEXT, city=TEXT))
 CUSTOMER_TYPES = TableSpec("customer_types", dict(customer_type_id=TEXT, type_name=TEXT))
@@ -149,6 +159,7 @@ INVOICES = TableSpec(
         invoice_id=TEXT, branch_id=TEXT, customer_id=BIGINT, date=DATE, time=TEXT, payment_method_id=TEXT, rating=RATING
     ),
     parents=(BRANCHES, CUSTOMERS, PAYMENT_METHODS),
+    stored_by=("date", "invoice_id"),
 )
 INVOICE_ITEMS = TableSpec(
     "invoice_items",

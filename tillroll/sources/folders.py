@@ -1,5 +1,7 @@
 """The few file system calls that jobs need, on any storage that Spark can reach."""
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,22 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in its absolute form, with its scheme and without a closing slash."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A qualified path as Spark's file metadata gives it, with characters such as the space escaped."""
+    return path if re.fullmatch(r"[\w/:.=-]*", path, re.ASCII) else hadoop_path(spark, path)[1].toUri().toString()
+
+
+def as_literal_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
@@ -21,7 +39,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, file_system.listStatus(location)))
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a pattern, found in one call."""
+    file_system, location = hadoop_path(spark, f"{as_literal_pattern(folder)}/{pattern}")
+    statuses = file_system.globStatus(location)
+    return [] if statuses is None else sorted(_paths_of(spark, statuses))
+
+
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file in a folder and its subfolders, hidden or not."""
+    file_system, location = hadoop_path(spark, path)
+    waiting = [location]
+    while waiting:
+        statuses = file_system.listStatus(waiting.pop())
+        for found, status in zip(_paths_of(spark, statuses), statuses):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                yield found, status.getLen()
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() / 1000
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -49,3 +93,10 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
     file_util.copy(*hadoop_path(spark, source), *hadoop_path(spark, draft), False, spark._jsc.hadoopConfiguration())
     rename(spark, draft, target)
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """Fetch the paths of a listing from the JVM as one string, which spares several calls for each."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []

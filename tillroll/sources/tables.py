@@ -1,10 +1,10 @@
 """Stored Parquet tables whose content can be replaced safely, even from a query that reads them.
 
-A table expects one writer at a time. Replaced content is never deleted: readers that began earlier still need it.
-``superseded()`` lists the folders that a retention job may remove.
+A table expects one writer at a time. Replaced content stays, because readers that began earlier still need it.
+``superseded()`` lists its folders for :func:`~tillroll.sources.versions.expire`.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import TableSpec
 from tillroll.session import on_all_cores
-from tillroll.sources.folders import make_folder, names_in
+from tillroll.sources.folders import glob, make_empty_file, modified_at, names_in
+from tillroll.sources.periods import PERIOD, laid_out, period_of
 from tillroll.sources.scratch import scratch_folder, scratch_namespace
-from tillroll.sources.versions import complete_versions, version_path, write_version
+from tillroll.sources.versions import all_versions, complete_versions, first_version, write_version
 
-_MONTH = "stored_month"
+# Put into a version when the catalog is pointed at it, so its time is when the versions before were replaced.
+_PUBLISHED_MARK = "_PUBLISHED"
 
 
 class Namespace:
@@ -53,7 +55,10 @@ class Namespace:
 
 
 class Table:
-    """A catalog table. Replacing it writes a new folder and then points the catalog there, in one step."""
+    """A catalog table. Replacing it writes a new folder and then points the catalog there, in one step.
+
+    If its spec is ``stored_by`` a date, every write sorts its rows into subfolders by period.
+    """
 
     def __init__(self, namespace: Namespace, spec: TableSpec):
         self.spark = namespace.spark
@@ -65,15 +70,15 @@ class Table:
     def working_copy(cls, spec: TableSpec, rows: DataFrame) -> "Table":
         """A new table in the shared working space that holds these rows."""
         table = cls(Namespace.scratch(rows.sparkSession, "work").create(), spec).create()
-        table.append(on_all_cores(rows))
+        table.append(rows if spec.stored_by else on_all_cores(rows))
         return table
 
     def create(self) -> "Table":
         """Create the table if the catalog lacks it. Content that an earlier catalog knew is picked up again."""
         if not self.spark.catalog.tableExists(self.name):
-            location = next(complete_versions(self.spark, self._folder), version_path(self._folder, 0))
-            make_folder(self.spark, location)
-            self._run(f"CREATE TABLE IDENTIFIER(:name) ({self.spec.ddl}) USING parquet LOCATION :location", location)
+            location = next(complete_versions(self.spark, self.folder), None) or first_version(self.spark, self.folder)
+            storage = "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :location"
+            self._run(f"CREATE TABLE IDENTIFIER(:name) ({self.spec.ddl}) {storage}", location)
         return self
 
     def read(self) -> DataFrame:
@@ -81,14 +86,29 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_periods(self, periods: Collection[int]) -> DataFrame:
+        """The rows of some periods, and any that lie in no period's folder. No other period's files are opened."""
+        location = self._location()
+        names = [name for name in names_in(self.spark, location) if not name.startswith(("_", "."))]
+        paths = [f"{location}/{name}" for name in names if period_of(name) in (None, *periods)]
+        return self.spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.spec.empty(self.spark)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched by column name, without rewriting the stored ones."""
-        self.spec.conform(rows).write.saveAsTable(self.name, "parquet", "append")
+        if self.spec.stored_by:
+            laid_out(self.spec.conform(rows), self.spec).write.parquet(self._location(), "append", PERIOD)
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spec.conform(rows).write.saveAsTable(self.name, "parquet", "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content. Readers see the old content until the new one is complete."""
-        location = write_version(self.spec.conform(rows), self._folder)
+        if self.spec.stored_by:
+            location = write_version(laid_out(self.spec.conform(rows), self.spec), self.folder, PERIOD)
+        else:
+            location = write_version(self.spec.conform(rows), self.folder)
         self._run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", location)
+        make_empty_file(self.spark, f"{location}/{_PUBLISHED_MARK}")
 
     def highest_key(self, probably_above: int | None = None) -> int:
         """The highest value of a numeric primary key, or 0 if the table is empty.
@@ -99,65 +119,26 @@ class Table:
         highest = None if probably_above is None else rows.where(key > probably_above).agg(F.max(key)).first()[0]
         return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0] if highest is None else highest
 
-    def superseded(self) -> list[str]:
-        """The folders of replaced content."""
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        current = details.where("col_name = 'Location'").first().data_type.rpartition("/")[2]
-        return [path for path in complete_versions(self.spark, self._folder) if path.rpartition("/")[2] < current]
+    def superseded(self) -> dict[str, float]:
+        """The folders of replaced content, each with the time at which it was replaced."""
+        published = {path.rsplit("/", 2)[1] for path in glob(self.spark, self.folder, f"v*/{_PUBLISHED_MARK}")}
+        current, replaced, replaced_at = self._location().rpartition("/")[2], {}, None
+        for path in all_versions(self.spark, self.folder):
+            name = path.rpartition("/")[2]
+            if replaced_at is not None and name < current and names_in(self.spark, path):
+                replaced[path] = replaced_at
+            if name in published:
+                replaced_at = modified_at(self.spark, f"{path}/{_PUBLISHED_MARK}")
+        return replaced
 
     @property
-    def _folder(self) -> str:
+    def folder(self) -> str:
+        """The folder that holds all versions."""
         return f"{self.namespace.folder}/{self.spec.name}"
 
+    def _location(self) -> str:
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+        return details.where("col_name = 'Location'").first().data_type
+
     def _run(self, statement: str, location: str) -> None:
         self.spark.sql(statement, {"name": self.name, "location": location})
-
-
-class MonthlyTable:
-    """A keyed table in a folder, partitioned by the month of a date in its key.
-
-    A merge reads and rewrites only the months that its batch touches, so its cost follows the batch rather than
-    the table's history. All those months change at once, or none does.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, date_column: str):
-        self.spark = spark
-        self.folder = folder
-        self.spec = spec
-        self._month = F.coalesce(F.year(date_column) * 100 + F.month(date_column), F.lit(0))
-
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The current rows of all months, or of those given as ``yyyymm``; 0 stands for a null date."""
-        current: dict[int, str] = {}
-        for month, path in self._month_folders():
-            if months is None or month in months:
-                current.setdefault(month, path)
-            if months is not None and len(current) == len(months):
-                break
-        if not current:
-            return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.schema).parquet(*current.values())
-
-    def fill(self, rows: DataFrame) -> None:
-        """Replace the months that these rows fall in. Small months share a task, and a large one gets several."""
-        by_month = self.spec.conform(rows).withColumn(_MONTH, self._month)
-        write_version(by_month.repartitionByRange(_MONTH, self.spec.key), self.folder, _MONTH)
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the batch's months with ``combine(their stored rows, batch)``. The batch is read more than once."""
-        batch = self.spec.conform(batch)
-        # At most one row per month of the calendar.
-        months = {month for (month,) in batch.select(self._month).distinct().collect()}
-        if months:
-            self.fill(combine(self.read(months), batch))
-
-    def superseded(self) -> list[str]:
-        """The folders of months that have been rewritten since."""
-        current: dict[int, str] = {}
-        return [path for month, path in self._month_folders() if current.setdefault(month, path) != path]
-
-    def _month_folders(self) -> Iterator[tuple[int, str]]:
-        for version in complete_versions(self.spark, self.folder):
-            for name in names_in(self.spark, version):
-                if name.startswith(f"{_MONTH}="):
-                    yield int(name.partition("=")[2]), f"{version}/{name}"

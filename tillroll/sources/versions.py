@@ -1,34 +1,70 @@
-"""Replacing Parquet content without overwriting it.
+"""Replacing Parquet content without overwriting it, and freeing what has been replaced.
 
 Spark's overwrite mode deletes before it writes, so a job that stops in between loses the table. Each write goes
 to a new numbered subfolder instead, and counts once Spark has put its success mark there.
 """
 
 import re
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import exists, names_in
+from tillroll.sources.folders import exists, hadoop_path, make_folder, names_in
+
+SUCCESS_MARK = "_SUCCESS"
+# Ends the name of a version that replaces only the subfolders that it has.
+PARTIAL = "-partial"
+
+_written_here: set[str] = set()
 
 
 def version_path(folder: str, number: int) -> str:
     return f"{folder}/v{number:08d}"
 
 
-def write_version(rows: DataFrame, folder: str, partition_by: str | None = None) -> str:
+def first_version(spark: SparkSession, folder: str) -> str:
+    """The path of version 0, which is made empty if it is absent."""
+    path = version_path(folder, 0)
+    if not exists(spark, path):
+        make_folder(spark, path)
+        _written_here.add(path)
+    return path
+
+
+def write_version(rows: DataFrame, folder: str, partition_by: str | None = None, suffix: str = "") -> str:
     """Write rows as the folder's next version, and return its path."""
-    path = version_path(folder, max(version_numbers(rows.sparkSession, folder), default=0) + 1)
+    last = next(iter(all_versions(rows.sparkSession, folder)), version_path(folder, 0))
+    path = version_path(folder, int(last.removesuffix(PARTIAL).rpartition("/v")[2]) + 1) + suffix
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, partitionBy=partition_by)
+    _written_here.add(path)
     return path
 
 
+def all_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all versions, complete or not, newest first."""
+    names = reversed(names_in(spark, folder))
+    return [f"{folder}/{name}" for name in names if re.fullmatch(rf"v\d{{8}}({PARTIAL})?", name)]
+
+
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the versions whose write ran to its end, newest first."""
-    paths = (version_path(folder, number) for number in reversed(version_numbers(spark, folder)))
-    return (path for path in paths if exists(spark, f"{path}/_SUCCESS"))
+    return (path for path in all_versions(spark, folder) if exists(spark, f"{path}/{SUCCESS_MARK}"))
+
 
+def expire(spark: SparkSession, superseded: Mapping[str, float], grace: timedelta) -> dict[str, bool]:
+    """The folders that were superseded at least ``grace`` ago, each with whether it has now been deleted.
 
-def version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of all versions, complete or not, oldest first."""
-    return [int(name[1:]) for name in names_in(spark, folder) if re.fullmatch(r"v\d{8}", name)]
+    Only what this process wrote is deleted. Content of earlier runs is named, and left to whoever owns the storage.
+    """
+    deadline, expired = time.time() - grace.total_seconds(), {}
+    for path, replaced_at in superseded.items():
+        if replaced_at <= deadline:
+            expired[path] = path in _written_here or path.rpartition("/")[0] in _written_here
+            if expired[path]:
+                file_system, location = hadoop_path(spark, path)
+                if not file_system.delete(location, True) and file_system.exists(location):
+                    raise OSError(f"cannot delete {path}")
+                _written_here.discard(path)
+    return expired

@@ -1,20 +1,21 @@
 """A stored summary of sales per branch and day that stays exact as new and late sales arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analysis.measures import DAY_KEY, summarise_days
-from tillroll.operators.keyed import upsert
+from tillroll.operators.joins import left_join_lookup, sized_for_join
 from tillroll.operators.reshape import without_nulls
 from tillroll.schema import BIGINT, DATE, DOUBLE, TEXT, TableSpec
+from tillroll.sources.dated_tables import DatedTable
+from tillroll.sources.periods import periods_touched
 from tillroll.sources.scratch import materialise
-from tillroll.sources.tables import MonthlyTable
+from tillroll.sources.tables import Table
 
 DAILY_SALES = TableSpec(
     "daily_sales",
     dict(branch=TEXT, sale_date=DATE, n_lines=BIGINT, transactions=BIGINT, total_sales=DOUBLE, quantity=BIGINT),
+    stored_by=("sale_date", "branch"),
 )
 
 
@@ -22,25 +23,25 @@ class DailySales:
     """The summary table in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MonthlyTable(spark, folder, DAILY_SALES, "sale_date")
+        self.table = DatedTable(spark, folder, DAILY_SALES)
 
     def fill(self, raw: DataFrame) -> None:
         """Summarise a whole raw table."""
-        self.table.fill(_days(raw))
+        self.table.replace(_days(raw))
 
-    def update(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Account for newly ``arrived`` raw rows. Returns the summary, in which ``touched`` marks their days.
+    def update(self, earlier: Table, arrived: DataFrame) -> DataFrame:
+        """Account for raw rows that have ``arrived`` and are not in the ``earlier`` raw table. Returns the summary.
 
-        Distinct invoices don't add up, so touched days are summarised afresh from their ``earlier`` and new rows;
-        that also makes a repeated update harmless. Earlier rows outside the new dates' range are skipped at the scan.
+        ``touched`` marks their days. Distinct invoices don't add up, so those days are summarised afresh, which also
+        makes a repeated update harmless. Of the raw table, only the periods of the touched dates are read.
         """
-        touched = materialise(without_nulls(arrived.select(*DAY_KEY), *DAY_KEY).distinct(), "touched")
-        first_date, last_date = touched.agg(F.min("sale_date"), F.max("sale_date")).first()
-        same_days = earlier.where(F.col("sale_date").between(first_date, last_date)).join(touched, DAY_KEY, "left_semi")
-        days = materialise(_days(same_days.unionByName(arrived, allowMissingColumns=True)), "days")
-        self.table.merge(days, partial(upsert, keys=DAY_KEY))
+        new_days = without_nulls(arrived.select(*DAY_KEY), *DAY_KEY).distinct()
+        touched = materialise(new_days.withColumn("touched", F.lit(True)), "touched")
+        nearby = earlier.read_periods(periods_touched(touched, earlier.spec))
+        same_days = left_join_lookup(nearby, touched, DAY_KEY, "src_seq").where("touched")
+        days = self.table.merge(_days(same_days.unionByName(arrived, allowMissingColumns=True)), DAY_KEY)
         marks = days.select(*DAY_KEY, F.lit(True).alias("touched"))
-        return self.table.read().join(marks, DAY_KEY, "left").fillna(False, ["touched"])
+        return self.table.read().join(sized_for_join(marks), DAY_KEY, "left").fillna(False, ["touched"])
 
 
 def _days(raw: DataFrame) -> DataFrame:

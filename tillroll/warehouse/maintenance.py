@@ -1,16 +1,17 @@
 """Jobs that repair or extend one stored table."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_null_safe, shuffled_if_many
-from tillroll.operators.keyed import latest_per_key, latest_version, upsert, upsert_outcomes
+from tillroll.operators.joins import join_null_safe, left_join_lookup
+from tillroll.operators.keyed import latest_per_key, latest_version, upsert_outcomes
 from tillroll.schema import require_rows
+from tillroll.sources.dated_tables import DatedTable
+from tillroll.sources.periods import typed_date
 from tillroll.sources.scratch import materialise
-from tillroll.sources.tables import MonthlyTable, Table
+from tillroll.sources.tables import Table
 from tillroll.warehouse import star
 from tillroll.warehouse.members import Members
 from tillroll.warehouse.numbering import number_sales
@@ -21,26 +22,47 @@ def compact(table: Table, keys: Sequence[str], order: Sequence[str]) -> None:
     table.replace(latest_per_key(table.read(), keys, order))
 
 
-def upsert_whole(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Merge a batch with one row per key into an unpartitioned table, which is rewritten only if it has such a key."""
-    stored, batch = table.read(), materialise(table.spec.conform(batch), "batch")
-    if join_null_safe(stored.select(*keys), shuffled_if_many(batch.select(*keys)), keys, "left_semi").isEmpty():
-        table.append(batch)
-    else:
-        table.replace(upsert(stored, batch, keys))
-
-
-def upsert_by_month(table: MonthlyTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch with one row per key into the months that it touches. Returns all rows, each with its ``outcome``.
+def upsert_by_date(table: DatedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge a batch with one row per key into the periods that it touches. Returns all rows, each with its ``outcome``.
 
     Merging the same batch again changes nothing, and a merge that stops leaves the table as it was.
     """
     before = table.read()
-    batch = materialise(table.spec.conform(batch), "batch")
-    table.merge(batch, partial(upsert, keys=keys))
+    batch = table.merge(batch, keys)
     return join_null_safe(table.read(), upsert_outcomes(before, batch, keys).hint("merge"), keys)
 
 
+def with_touched_months(merged: DataFrame, date: str, name: str) -> DataFrame:
+    """Add each row's month as ``name``, or "undated", and as ``month_touched`` whether a merge changed it."""
+    months = merged.withColumn(name, F.coalesce(F.substring(F.col(date).cast("string"), 1, 7), F.lit("undated")))
+    # At most one row per month of the calendar.
+    touched = months.where("outcome != 'kept'").select(name, F.lit(True).alias("month_touched")).distinct()
+    return months.join(F.broadcast(touched), name, "left").fillna(False, ["month_touched"])
+
+
+def sort_by_date(table: Table, date: str, *order: str) -> Table:
+    """Rewrite a table that appends have scattered, in folders by ``date`` and each date in ``order``, nulls last.
+
+    No row is changed or merged, and a run that stops leaves the table as it was. Returns the table under a spec
+    that lays later writes out in the same way.
+    """
+    by_date = Table(table.namespace, table.spec.by_date(date, *order))
+    by_date.replace(table.read())
+    return by_date
+
+
+def with_stored_place(table: Table) -> DataFrame:
+    """A sorted table's rows with their typed ``stored_date``, and their ``place`` in it from 1 as the files have it."""
+    found = {"file": F.col("_metadata.file_path"), "file_row": F.col("_metadata.row_index")}
+    rows = table.read().withColumns({"stored_date": typed_date(table.spec), **found})
+    runs = rows.groupBy("stored_date", "file").agg(F.min("file_row").alias("first_row"), F.count("*").alias("n_rows"))
+    before = F.sum("n_rows").over(Window.partitionBy("stored_date").orderBy("file")) - F.col("n_rows")
+    run = F.struct("stored_date", "file").alias("run")
+    shifts = materialise(runs.select(run, (before - F.col("first_row")).alias("shift")), "runs")
+    placed = left_join_lookup(rows.select("*", run), shifts, "run", "file_row")
+    return placed.withColumn("place", F.expr("file_row + shift + 1")).drop("run", "shift", *found)
+
+
 def refresh_branches(table: Table, raw: DataFrame) -> DataFrame:
     """Replace all rows and versions of a branch dimension from raw rows, which must not be empty.
 

@@ -4,15 +4,16 @@ Fourteen of the warehouse's tables depend only on this small summary, which read
 summary can absorb further rows, so an incremental load ends equal to a rebuild without rereading old rows.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import EXACT_TYPE
 from tillroll.functions.dates import iso_date
 from tillroll.functions.keys import customer_name
-from tillroll.operators.keyed import latest_per_key
+from tillroll.operators.keyed import latest_per_key, smallest
 from tillroll.operators.reshape import union_labelled, without_nulls
 from tillroll.sources.scratch import materialise
 
@@ -22,22 +23,22 @@ class _Measure(NamedTuple):
 
     name: str
     of_row: str
-    merge: str
+    merge: Callable[[Column], Column]
 
 
-_ROWS = _Measure("n_rows", "1L", "sum")
-_LAST_SEQ = _Measure("last_seq", "src_seq", "max")
+_ROWS = _Measure("n_rows", "1L", F.sum)
+_LAST_SEQ = _Measure("last_seq", "src_seq", F.max)
 # The fields are the order of sales, with nulls last, followed by the price.
 _FIRST_SALE = _Measure(
     "first_sale",
     "struct(isnull(invoice_id) AS no_id, invoice_id, isnull(sale_date) AS no_date, sale_date, src_seq, unit_price)",
-    "min",
+    smallest,
 )
 _PRICES = (
-    _Measure("price_sum", f"try_cast(unit_price AS {EXACT_TYPE})", "sum"),
-    _Measure("n_prices", "bigint(isnotnull(unit_price))", "sum"),
-    _Measure("lowest_price", "unit_price", "min"),
-    _Measure("highest_price", "unit_price", "max"),
+    _Measure("price_sum", f"try_cast(unit_price AS {EXACT_TYPE})", F.sum),
+    _Measure("n_prices", "bigint(isnotnull(unit_price))", F.sum),
+    _Measure("lowest_price", "unit_price", F.min),
+    _Measure("highest_price", "unit_price", F.max),
 )
 
 # For each subject, the columns that identify a member and the figures kept about it.
@@ -109,4 +110,4 @@ class Members:
         rows = self._raw.selectExpr(*keys, *(f"{each.of_row} AS {each.name}" for each in measures))
         if stored is not None:
             rows = rows.unionByName(stored)
-        return rows.groupBy(*keys).agg(*(F.expr(f"{each.merge}({each.name}) AS {each.name}") for each in measures))
+        return rows.groupBy(*keys).agg(*(each.merge(F.col(each.name)).alias(each.name) for each in measures))
