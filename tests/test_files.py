@@ -2,13 +2,15 @@
 
 import gzip
 import json
+import re
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.example import HEADER, LINES, write_lines
-from tests.support import UNMERGED_SHUFFLES, frame, settings, tuples
+from tests.support import UNMERGED_SHUFFLES, frame, plan_of, settings, tuples
 from tillroll.analysis.profile import describe_numeric
 from tillroll.quality.files import faults
 from tillroll.schema import RAW_SALES, MissingColumnsError
@@ -16,7 +18,8 @@ from tillroll.sources.csv_lines import read_lines
 from tillroll.sources.holiday_files import cached_holidays, read_holiday_file, read_response_files
 from tillroll.sources.inferred_csv import read_inferred
 from tillroll.sources.progress import Progress
-from tillroll.sources.sales_files import Delivery
+from tillroll.sources.sales_files import Delivery, parse_sales
+from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Table
 from tillroll.warehouse.landing import land
 
@@ -65,6 +68,8 @@ def test_a_rejection_gives_every_reason(spark, tmp_path):
         "cells": [HEADER, LINES[0].replace("1/4/2019", "2/30/2019"), LINES[0].replace(",2,", ",two,"), '"open'],
         "columns": [HEADER.replace("Payment,cogs", "payment"), LINES[0]],
         "twice": [HEADER, LINES[0], HEADER],
+        "all": [HEADER.replace("Rating", "Ratnig"), '"open', LINES[0].replace("1/4/2019", "2019-01-04")],
+        "uncounted": [HEADER.replace("Quantity", "Count"), LINES[0]],
     }
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
@@ -72,11 +77,61 @@ def test_a_rejection_gives_every_reason(spark, tmp_path):
     assert {Path(row.file_id).name: row.reasons for row in verdicts} == {
         "bare": [],
         "cells": ["malformed: *", "not_date: Date", "not_integer: Quantity"],
-        "columns": ["missing_column: Payment", "missing_column: cogs"],
+        "columns": ["malformed: *", "missing_column: Payment", "missing_column: cogs"],
         "twice": ["repeated_header: *"],
+        "all": ["malformed: *", "missing_column: Rating", "not_date: Date"],
+        "uncounted": ["missing_column: Quantity"],
     }
 
 
+@pytest.mark.parametrize("folder", ["spare.parts/in", "in.parts", "in [1]"])
+def test_only_a_folder_inside_the_delivery_makes_files_pieces(spark, tmp_path, folder):
+    for name in ("a.csv", "b.csv", "old.parts/monday/c.csv", "old.parts/monday/d.csv"):
+        write_lines(tmp_path / folder / name, [HEADER, *LINES])
+    verdicts = Delivery.from_folder(spark, str(tmp_path / folder)).verdicts().collect()
+    assert {Path(row.file_id).name: row.n_rows for row in verdicts} == {f"{name}.csv": 8 for name in "abcd"}
+
+
+def test_every_delivered_file_gets_a_true_receipt(spark, tmp_path):
+    inbox, accented = tmp_path / "in box", LINES[0].replace("Food", "Caf\u00e9")
+    for name in ("_north.csv", ".south.csv", "_old/west.csv", "half.parts/1", "half.parts/_2"):
+        write_lines(inbox / name, [HEADER, *LINES])
+    write_lines(inbox / "empty.csv", [])
+    write_lines(inbox / "_SUCCESS", [])
+    write_lines(inbox / "utf-8.csv", [HEADER, accented, LINES[0].replace("Food", "\ufffd")])
+    latin = [HEADER + ",Note", "", accented, LINES[0], LINES[0] + ",caf\u00e9"]
+    (inbox / "latin-1.csv").write_bytes("".join(f"{line}\r\n" for line in latin).encode("latin-1"))
+
+    raw = Table.working_copy(RAW_SALES, RAW_SALES.empty(spark))
+    receipts = land(Delivery.from_folder(spark, str(inbox)), raw, Progress(spark, str(tmp_path / "journal"), 1))
+    found = [(Path(row.file_id).name, row.status, row.reasons, row.first_bad_line) for row in receipts.collect()]
+    assert sorted(found) == [
+        (".south.csv", "rejected", ["hidden_name: *"], None),
+        ("_north.csv", "rejected", ["hidden_name: *"], None),
+        ("empty.csv", "rejected", ["empty_file: *"], None),
+        ("half.parts", "rejected", ["hidden_name: *"], None),
+        ("latin-1.csv", "rejected", ["not_utf8: *"], 3),
+        ("utf-8.csv", "landed", [], None),
+        ("west.csv", "rejected", ["hidden_name: *"], None),
+    ]
+    assert tuples(receipts.where("bad_lines > 0").select("bad_lines")) == [(2,)]
+    assert tuples(raw.read().select("product_line")) == [("Caf\u00e9",), ("\ufffd",)]
+
+
+@pytest.mark.parametrize(("n_files", "broadcast_limit"), [(1_000_000, "1g"), (1000, "-1")])
+def test_lines_meet_many_headers_by_a_shuffle_that_spreads_a_large_file(spark, n_files, broadcast_limit):
+    headers = spark.range(n_files).select(
+        F.col("id").alias("file_id"), F.lit(HEADER).alias("header_text"), F.lit(HEADER.split(",")).alias("names")
+    )
+    lines = spark.range(600_000).selectExpr(f"if(id % 3 = 0, 0, id % {n_files}) AS file_id", "id", "'x' AS line_text")
+    with settings(spark, {**UNMERGED_SHUFFLES, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        parsed = parse_sales(lines, materialise(headers, "headers"), "id")
+        broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(parsed))
+        tasks = parsed.select("file_id", F.spark_partition_id().alias("task")).where("file_id = 0").distinct().count()
+    assert not any("file_id" in columns for columns in broadcasts)
+    assert tasks > 1
+
+
 def test_faults_carry_the_line_number_that_an_editor_shows(spark, tmp_path):
     bad = LINES[0].replace("21.0", "21 EUR")
     write_lines(tmp_path / "a.csv", [HEADER, "", *numbered_lines(0, 150), bad, *numbered_lines(0, 50)], "\r\n")

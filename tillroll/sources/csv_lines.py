@@ -1,67 +1,87 @@
 """CSV files as *lines*: rows of ``file_id``, ``line_no`` and ``line_text``. A file's first line is its header.
 
-Every line meets its own file's header by a join. So a large file is shared among many tasks, and files may order
+Every line meets its own file's layout by a join. So a large file is shared among many tasks, and files may order
 their columns differently.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.cells import header_names, split_cells
+from tillroll.operators.joins import left_join_lookup
+from tillroll.operators.keyed import smallest
+from tillroll.sources.folders import as_literal_pattern, as_uri, qualified
+from tillroll.sources.listing import PARTS_SUFFIX
 from tillroll.sources.scratch import materialise
 
-PARTS_SUFFIX = ".parts"
 # The columns that name a run of a file's lines which one task reads in order.
 SPLIT = ["file_id", "part", "block"]
 
 
-def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``line_text`` of all files under a folder, with the ``part`` and ``block`` of the file that it is in.
+def scan_files(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The ``line_text`` of the files under a folder, with the ``part`` and ``block`` of the file that it is in.
 
-    ``file_id`` is the file's path. A large file may be delivered in pieces, as a folder ``<name>.parts``: its
-    files count as one, in order of their names, and only the first has a header.
+    ``file_id`` is as in :func:`~tillroll.sources.listing.list_pieces`. A line that is not UTF-8 keeps its bytes.
     """
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"substring_index(_metadata.file_path, '{PARTS_SUFFIX}/', 1) AS file_id",
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS block",
-        "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
+    paths = [as_literal_pattern(path) for path in ([folder] if only is None else only)]
+    part = F.col("_metadata.file_path")
+    parent = F.left(part, F.length(part) - F.length(F.substring_index(part, "/", -1)) - 1)
+    is_piece = parent.endswith(PARTS_SUFFIX) & parent.startswith(f"{as_uri(spark, qualified(spark, folder))}/")
+    # Counting characters would let a broken sequence before the carriage return be cut off with it.
+    without_last_byte = "string(left(binary(value), octet_length(value) - 1))"
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.when(is_piece, parent).otherwise(part).alias("file_id"),
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.expr(f"if(endswith(value, chr(13)), {without_last_byte}, value) AS line_text"),
     )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under a folder, numbered from 1 as an editor shows them."""
-    lines = materialise(_with_row(scan_files(spark.read, folder)), "lines")
-    shifts = materialise(split_shifts(lines), "splits")
-    return lines.join(shifts, SPLIT).selectExpr("file_id", "row + shift + 1 AS line_no", "line_text")
+    lines = materialise(_with_row(scan_files(spark, folder)), "lines")
+    shifted = left_join_lookup(lines, materialise(split_shifts(lines), "splits"), SPLIT, "row")
+    return shifted.selectExpr("file_id", "row + shift + 1 AS line_no", "make_valid_utf8(line_text) AS line_text")
 
 
 def headers_and_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The headers of a scan's files, and its non-empty lines with a ``row`` that is consecutive within a ``SPLIT``.
 
+    Each header comes with its file's ``bad_lines``, those that are not UTF-8, and the ``first_bad_line`` from 1.
     This is cheaper than :func:`read_lines`, as no text is written down. Lines stay where they are read, unless one
     task has far too many, as with a large compressed file.
     """
-    first_lines = materialise(_first_lines(scan), "first-lines")
+    splits = materialise(_describe_splits(scan), "first-lines")
     lines = _with_row(scan.where("line_text != ''"))
-    if _is_lopsided(first_lines):
+    if _is_lopsided(splits):
         lines = lines.hint("rebalance")
-    return file_headers(first_lines).drop("filled_lines"), lines
+    first_bad = F.col("first_bad_row") + _shift("opening.row") + 1
+    headers = splits.withColumn("first_bad", first_bad).groupBy("file_id").agg(
+        F.expr("min_by(opening.line_text, struct(part, block)) AS header_text"),
+        F.sum("bad_lines").alias("bad_lines"),
+        F.min("first_bad").alias("first_bad_line"),
+    )
+    return materialise(headers.withColumn("names", header_names("header_text")), "headers"), lines
 
 
 def split_shifts(lines: DataFrame) -> DataFrame:
     """For each ``SPLIT`` of a scan, the ``shift`` that turns a line's ``row`` into its place in its file, from 0."""
     splits = lines.groupBy(*SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("part", "block"))
-    return splits.select(*SPLIT, (lines_so_far - F.col("n_lines") - F.col("first_row")).alias("shift"))
+    return splits.select(*SPLIT, _shift("first_row").alias("shift"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_no``, ``header_text``, its column ``names`` and its ``filled_lines``."""
-    first = F.min_by(F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text")), "line_no")
-    headers = lines.groupBy("file_id").agg(first.alias("header"), F.expr("count_if(line_text != '') AS filled_lines"))
-    return headers.select("file_id", "header.*", "filled_lines").withColumn("names", header_names("header_text"))
+    """One row per file: ``header_no``, ``header_text``, column ``names``, ``filled_lines`` and its encoding faults."""
+    first = smallest(F.struct(F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text")))
+    headers = lines.groupBy("file_id").agg(
+        first.alias("header"),
+        F.expr("count_if(line_text != '') AS filled_lines"),
+        F.expr("count_if(NOT is_valid_utf8(line_text)) AS bad_lines"),
+        F.expr("min(line_no) FILTER (WHERE NOT is_valid_utf8(line_text)) AS first_bad_line"),
+    )
+    return headers.select("*", "header.*").drop("header").withColumn("names", header_names("header_text"))
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
@@ -74,19 +94,25 @@ def _with_row(scan: DataFrame) -> DataFrame:
     return scan.withColumn("row", F.monotonically_increasing_id())
 
 
-def _first_lines(scan: DataFrame) -> DataFrame:
-    """For each file and ``task`` of a scan, its first line and its ``n_lines``. Only possible headers keep a text."""
-    lines = _with_row(scan).selectExpr(
-        "file_id",
-        "spark_partition_id() AS task",
-        "struct(struct(part, block, row) AS line_no, if(block = 0, line_text, NULL) AS line_text) AS line",
+def _shift(first_row: str) -> Column:
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("part", "block"))
+    return lines_so_far - F.col("n_lines") - F.col(first_row)
+
+
+def _describe_splits(scan: DataFrame) -> DataFrame:
+    """For each ``SPLIT`` of a scan: its task, ``opening`` line and counts. Only possible headers keep a text."""
+    opening = smallest(F.expr("struct(row, if(block = 0, line_text, NULL) AS line_text)"))
+    lines = _with_row(scan).withColumns({"task": F.spark_partition_id(), "is_bad": ~F.is_valid_utf8("line_text")})
+    return lines.groupBy(*SPLIT, "task").agg(
+        opening.alias("opening"),
+        F.count("*").alias("n_lines"),
+        F.count_if("is_bad").alias("bad_lines"),
+        F.expr("min(row) FILTER (WHERE is_bad) AS first_bad_row"),
     )
-    firsts = lines.groupBy("file_id", "task").agg(F.min("line").alias("line"), F.count("*").alias("n_lines"))
-    return firsts.select("file_id", "task", "line.*", "n_lines")
 
 
-def _is_lopsided(first_lines: DataFrame) -> bool:
+def _is_lopsided(splits: DataFrame) -> bool:
     """Whether one task of a scan has more than twice a core's fair share of the lines."""
-    tasks = first_lines.groupBy("task").agg(F.sum("n_lines").alias("n_lines"))
+    tasks = splits.groupBy("task").agg(F.sum("n_lines").alias("n_lines"))
     largest, total = tasks.agg(F.max("n_lines"), F.sum("n_lines")).first()
-    return total is not None and largest > 2 * total / first_lines.sparkSession.sparkContext.defaultParallelism
+    return total is not None and largest > 2 * total / splits.sparkSession.sparkContext.defaultParallelism

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import cell_text, integer, number
+from tillroll.operators.joins import left_join_lookup
 from tillroll.session import on_all_cores
 from tillroll.sources.csv_lines import file_headers, read_lines, with_cells
 from tillroll.sources.scratch import materialise
@@ -35,7 +36,8 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.select("file_id", "header_no", F.size("names").alias("width"))
-    return with_cells(on_all_cores(lines).join(layouts, "file_id").where("line_no != header_no AND line_text != ''"))
+    laid_out = left_join_lookup(on_all_cores(lines), layouts, "file_id", "line_no")
+    return with_cells(laid_out.where("line_no != header_no AND line_text != ''"))
 
 
 def _column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:

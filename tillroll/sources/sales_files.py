@@ -1,20 +1,25 @@
 """Reading delivered sales CSV files by header name, and judging each as sound or not."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillroll.functions.cells import cell_text, integer, number
 from tillroll.functions.dates import us_date
-from tillroll.schema import DOUBLE, SALES_COLUMNS, SALES_HEADERS
+from tillroll.operators.joins import left_join_lookup
+from tillroll.schema import BIGINT, DOUBLE, SALES_COLUMNS, SALES_HEADERS, TEXT, TableSpec
 from tillroll.session import on_all_cores
 from tillroll.sources.csv_lines import file_headers, headers_and_lines, scan_files, with_cells
+from tillroll.sources.listing import Piece, list_pieces, unreadable_files
 from tillroll.sources.scratch import materialise
 
+CONTENT_HASH = DecimalType(38, 0)
+_SCAN = TableSpec("scan", dict(file_id=TEXT, part=TEXT, block=BIGINT, line_text=TEXT))
 _FAULT_TYPE = "struct<column_name: string, reason: string, cell: string>"
 
 # For each checked column: how its text becomes a value, and the fault of a text that does not.
@@ -34,22 +39,32 @@ def missing_headers() -> Column:
     return F.array_except(required_headers(), "names")
 
 
-def parse_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the 17 typed sales columns to the lines of files that have all of them, and each line's ``faults``.
+def content_hash(condition: str = "true") -> Column:
+    """Aggregate: a checksum of the 17 sales columns of the rows that meet a condition, in any order."""
+    return F.sum(F.when(F.expr(condition), F.xxhash64(*SALES_COLUMNS)).cast(CONTENT_HASH))
+
+
+def parse_sales(lines: DataFrame, headers: DataFrame, line_id: str) -> DataFrame:
+    """Add the 17 typed sales columns to lines, with their ``faults`` and whether each ``is_header`` or a copy of it.
 
     A fault is a ``column_name``, a ``reason`` and the offending ``cell``. A malformed line has just one, and a
-    sound line has null.
+    sound line has null. A column that the file lacks is null and no fault of the line. Of the stored ``headers``,
+    lines meet only a few numbers per file: by broadcast if the files are few, and else spread by ``line_id``.
     """
     positions = F.transform(required_headers(), lambda header: (F.array_position("names", header) - 1).cast("int"))
-    layouts = headers.where(F.size(missing_headers()) == 0).select(
-        "file_id", "header_no", "header_text", F.size("names").alias("width"), positions.alias("positions")
+    layouts = headers.select(
+        "file_id",
+        F.xxhash64("header_text").alias("header_hash"),
+        F.size("names").alias("width"),
+        positions.alias("positions"),
     )
     cells = {name: F.expr(f"get(cells, positions[{position}])") for position, name in enumerate(SALES_COLUMNS)}
     values = {name: parse(cells[name]) for name, (parse, _) in _CHECKS.items()}
     texts = {name: cell_text(cell) for name, cell in cells.items() if name not in _CHECKS}
+    findings = {"faults": _faults(cells), "is_header": F.expr("xxhash64(line_text) = header_hash")}
     # In one step, the generated code would grow beyond the size that the JVM compiles, and run at half the speed.
-    checked = with_cells(lines.join(layouts, "file_id")).withColumns(values)
-    return checked.withColumns({**texts, "faults": _faults(cells)}).drop("width", "positions", "cells")
+    checked = with_cells(left_join_lookup(lines, layouts, "file_id", line_id)).withColumns(values)
+    return checked.withColumns(texts | findings).drop("header_hash", "width", "positions", "cells")
 
 
 @dataclass(frozen=True)
@@ -58,60 +73,92 @@ class Delivery:
 
     headers: DataFrame
     lines: DataFrame
+    unreadable: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
-        return cls.from_scan(scan_files(spark.read, folder))
+        """From all files under a folder. The lines keep their place, so they can be landed."""
+        return cls._from_scan(scan_files(spark, folder), list_pieces(spark, folder))
 
     @classmethod
-    def from_scan(cls, scan: DataFrame) -> "Delivery":
-        """From a scan of files, or a micro-batch of one. The lines keep their place, so they can be landed."""
-        return cls._parse(*headers_and_lines(scan))
+    def from_pieces(cls, spark: SparkSession, folder: str, pieces: Sequence[Piece]) -> "Delivery":
+        """From some of the files under a folder, each given with all its pieces."""
+        paths = [piece.path for piece in pieces if not piece.fault]
+        return cls._from_scan(scan_files(spark, folder, paths) if paths else _SCAN.empty(spark), pieces)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
         """From a table of numbered lines, to be judged and read."""
-        return cls._parse(materialise(file_headers(lines), "headers"), on_all_cores(lines).where("line_text != ''"))
+        headers = materialise(file_headers(lines), "headers")
+        return cls(headers, _parsed(on_all_cores(lines).where("line_text != ''"), headers, "line_no"))
 
     @classmethod
-    def _parse(cls, headers: DataFrame, filled_lines: DataFrame) -> "Delivery":
-        parsed = parse_sales(filled_lines, headers).select(
-            *(name for name in filled_lines.columns if name != "line_text"),
-            *SALES_COLUMNS,
-            F.expr("line_text = header_text AS is_header"),
-            F.expr("transform(faults, fault -> concat(fault.reason, ': ', fault.column_name)) AS reasons"),
-        )
-        return cls(headers, materialise(parsed, "delivery"))
+    def _from_scan(cls, scan: DataFrame, pieces: Sequence[Piece]) -> "Delivery":
+        headers, filled_lines = headers_and_lines(scan)
+        return cls(headers, _parsed(filled_lines, headers, "row"), unreadable_files(scan.sparkSession, pieces))
 
     def verdicts(self) -> DataFrame:
-        """One row per file: whether it ``is_sound``, the ``reasons`` if not, and the ``n_rows`` that it brings."""
+        """One row per file: whether it ``is_sound``, all ``reasons`` if not, and the ``n_rows`` that it brings.
+
+        The ``content_hash`` of its data lines follows, then its ``bad_lines`` that are not UTF-8 and the first of them.
+        """
         # A line's reasons are a subset of a dozen fixed texts, so the set stays small.
         found = self.lines.groupBy("file_id").agg(
             F.expr("count_if(NOT is_header) AS n_lines"),
-            F.expr("if(count_if(is_header) > 1, array('repeated_header: *'), array()) AS header_reasons"),
-            F.expr("array_distinct(flatten(collect_set(reasons) FILTER (WHERE NOT is_header))) AS line_reasons"),
+            F.expr("count_if(is_header) AS n_headers"),
+            F.expr("flatten(collect_set(reasons) FILTER (WHERE NOT is_header)) AS line_reasons"),
+            content_hash("NOT is_header").alias("content_hash"),
+        )
+        files = self.headers.join(found.hint("merge"), "file_id", "left")
+        if self.unreadable is None:
+            files = files.withColumn("fault", F.lit(None).cast("string"))
+        else:
+            files = files.join(self.unreadable, "file_id", "full")
+        kinds = F.array(
+            F.transform(missing_headers(), lambda header: F.concat(F.lit("missing_column: "), header)),
+            F.array("fault", F.when(F.col("bad_lines") > 0, "not_utf8: *")),
+            F.array(F.when(F.col("n_headers") > 1, "repeated_header: *")),
+            "line_reasons",
         )
-        absent = F.transform(missing_headers(), lambda header: F.concat(F.lit("missing_column: "), header))
-        reasons = F.sort_array(F.coalesce(F.concat("header_reasons", "line_reasons"), absent))
-        files = self.headers.join(found, "file_id", "left").withColumn("reasons", reasons)
-        return files.selectExpr(
-            "file_id", "size(reasons) = 0 AS is_sound", "reasons", "if(size(reasons) = 0, n_lines, 0) AS n_rows"
+        reasons = F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.array_compact(kinds)))))
+        return files.withColumn("reasons", reasons).selectExpr(
+            "file_id",
+            "size(reasons) = 0 AS is_sound",
+            "reasons",
+            "if(size(reasons) = 0, n_lines, 0) AS n_rows",
+            "coalesce(content_hash, 0) AS content_hash",
+            "coalesce(bad_lines, 0) AS bad_lines",
+            "first_bad_line",
         )
 
     def data_lines(self) -> DataFrame:
-        """The typed data lines of all files that have the required columns, sound or not."""
+        """The typed data lines of all files, sound or not."""
         return self.lines.where("NOT is_header").drop("is_header", "reasons")
 
     def sound_rows(self, verdicts: DataFrame | None = None) -> DataFrame:
         """The typed data lines of the sound files. Pass the ``verdicts`` if they are stored already."""
         if verdicts is None:
-            verdicts = materialise(self.verdicts(), "verdicts")
-        return self.data_lines().join(verdicts.where("is_sound"), "file_id", "left_semi")
+            verdicts = materialise(self.verdicts().select("file_id", "is_sound"), "verdicts")
+        unsound = verdicts.where("NOT is_sound").select("file_id", "is_sound")
+        line_id = "row" if "row" in self.lines.columns else "line_no"
+        marked = left_join_lookup(self.data_lines(), unsound, "file_id", line_id)
+        return marked.where("isnull(is_sound)").drop("is_sound")
+
+
+def _parsed(filled_lines: DataFrame, headers: DataFrame, line_id: str) -> DataFrame:
+    parsed = parse_sales(filled_lines, headers, line_id).select(
+        *(name for name in filled_lines.columns if name != "line_text"),
+        *SALES_COLUMNS,
+        "is_header",
+        F.expr("transform(faults, fault -> concat(fault.reason, ': ', fault.column_name)) AS reasons"),
+    )
+    return materialise(parsed, "delivery")
 
 
 def _faults(cells: Mapping[str, Column]) -> Column:
     """A line's faults, from its cells and its typed columns. Listing them is slow, so most lines skip it."""
-    checks = [(F.isnull(cell_text(cells["quantity"])), _fault(SALES_HEADERS["quantity"], "missing"))]
+    has_quantity = F.col("positions")[[*SALES_COLUMNS].index("quantity")] >= 0
+    checks = [(has_quantity & F.isnull(cell_text(cells["quantity"])), _fault(SALES_HEADERS["quantity"], "missing"))]
     for name, (_, reason) in _CHECKS.items():
         text = cell_text(cells[name])
         checks.append((F.isnull(name) & F.isnotnull(text), _fault(SALES_HEADERS[name], reason, text)))
