@@ -1,7 +1,9 @@
 """Streams end equal to the batch jobs, although they are stopped just after writing and before noting so."""
 
 import random
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +15,10 @@ from tillroll.analysis import queries as analysis
 from tillroll.analysis.measures import summarise_days
 from tillroll.operators.holidays import with_holidays
 from tillroll.sources.datasets import read_holidays, read_raw_sales
-from tillroll.sources.tables import MonthlyTable, Table
-from tillroll.streaming import loads, reports
+from tillroll.sources.dated_tables import DatedTable
+from tillroll.sources.scratch import CHECKPOINT_SETTING
+from tillroll.sources.tables import Table
+from tillroll.streaming import loads, reports, runner
 from tillroll.streaming.runner import journal_of, stream_raw_sales
 from tillroll.warehouse import queries as batch
 from tillroll.warehouse.derived import DerivedTables
@@ -58,9 +62,40 @@ def test_each_sound_file_lands_once(spark, tmp_path, checkpoint):
     assert tuples(receipts) == [*landed, ("rejected", 0, ["missing: Quantity"])]
 
 
+def test_a_file_in_pieces_lands_whole_although_a_batch_may_name_only_one(spark, tmp_path, checkpoint):
+    inbox = tmp_path / "in [box]"
+    example.write_lines(inbox / "big.csv.parts" / "1", [example.HEADER, *example.LINES[:3]])
+    example.write_lines(inbox / "big.csv.parts" / "2", example.LINES[3:])
+    example.write_lines(inbox / "_north.csv", [example.HEADER, *example.LINES])
+    example.write_lines(inbox / "empty.csv", [])
+    raw = Table.working_copy(schema.RAW_SALES, schema.RAW_SALES.empty(spark))
+    start = partial(loads.start_landing, str(inbox), raw, checkpoint, max_files_per_batch=1)
+    start().awaitTermination()
+    example.write_lines(inbox / "big.csv.parts" / "3", example.LATER_LINES)
+    start().awaitTermination()
+
+    assert [row.invoice_id for row in raw.read().orderBy("src_seq").collect()] == [line[:4] for line in example.LINES]
+    receipts = read_receipts(spark, journal_of(checkpoint)).collect()
+    assert sorted((Path(row.file_id).name, row.n_rows, row.reasons) for row in receipts) == [
+        ("3", 0, ["late_piece: *"]),
+        ("_north.csv", 0, ["hidden_name: *"]),
+        ("big.csv.parts", 8, []),
+        ("empty.csv", 0, ["empty_file: *"]),
+    ]
+
+
+def test_a_stream_keeps_neither_working_tables_nor_expired_content(spark, rows, tmp_path, checkpoint, monkeypatch):
+    monkeypatch.setattr(runner, "READER_GRACE", timedelta(0))
+    working_space, table = Path(spark.conf.get(CHECKPOINT_SETTING)), loads.invoice_table(spark, str(tmp_path / "table"))
+    before = set(working_space.iterdir())
+    loads.start_invoice_upsert(rows, table, checkpoint).awaitTermination()
+    assert set(working_space.iterdir()) == before
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == len(table.read().inputFiles()) > 0
+
+
 def test_invoices_equal_the_batch_table(spark, rows, awkward_dir, tmp_path, checkpoint):
     table = loads.invoice_table(spark, str(tmp_path / "invoices"))
-    run_with_a_stop(partial(loads.start_invoice_upsert, rows, table, checkpoint), MonthlyTable, "merge")
+    run_with_a_stop(partial(loads.start_invoice_upsert, rows, table, checkpoint), DatedTable, "merge")
     assert_same_rows(table.read().drop("src_seq"), batch.nds_invoices(spark, awkward_dir))
 
 
@@ -79,11 +114,13 @@ def test_the_monthly_report_counts_each_invoice_once(spark, rows, awkward_dir, c
     table = Table.working_copy(reports.MONTHLY_REPORT, reports.MONTHLY_REPORT.empty(spark))
     run_with_a_stop(partial(reports.start_monthly_report, rows, table, checkpoint), Table, "replace")
     assert_same_rows(table.read().drop("batch_id"), analysis.monthly_sales(spark, awkward_dir))
+    assert all("RocksDBStateStoreProvider" in path.read_text() for path in Path(checkpoint, "offsets").glob("[0-9]"))
+    assert list(Path(checkpoint, "state").rglob("3.zip"))
 
 
 def test_late_rows_reach_their_day(spark, rows, awkward_dir, tmp_path, checkpoint):
     table, holidays = reports.daily_report_table(spark, str(tmp_path / "days")), read_holidays(spark, awkward_dir)
-    run_with_a_stop(partial(reports.start_daily_report, rows, holidays, table, checkpoint), MonthlyTable, "merge")
+    run_with_a_stop(partial(reports.start_daily_report, rows, holidays, table, checkpoint), DatedTable, "merge")
     days = summarise_days(read_raw_sales(spark, awkward_dir), "n_lines", "total_sales", "quantity")
     expected = reports.DAILY_REPORT.without("batch_id").conform(with_holidays(days, holidays))
     assert_same_rows(table.read().drop("batch_id"), expected)

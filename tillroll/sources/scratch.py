@@ -1,6 +1,9 @@
 """Working space for intermediate tables, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +14,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_folders: list[str] = []
 _made_namespaces: list[str] = []
+_scope: ContextVar[list[str]] = ContextVar("scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
     folder = f"{_shared_root(spark).rstrip('/')}/tillroll-{label}-{uuid4().hex}"
-    _made_folders.append(folder)
+    _scope.get(_made_folders).append(folder)
     return folder
 
 
@@ -46,9 +50,19 @@ def clear_scratch(spark: SparkSession) -> None:
     """Remove the working folders and namespaces that this process made. Results that read them stop working."""
     while _made_namespaces:
         spark.sql(f"DROP NAMESPACE IF EXISTS {_made_namespaces.pop()} CASCADE")
-    while _made_folders:
-        file_system, location = hadoop_path(spark, _made_folders.pop())
-        file_system.delete(location, True)
+    _remove(spark, _made_folders)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders made inside the block when it ends, so that a long job doesn't pile them up."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        _remove(spark, made)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -56,6 +70,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _remove(spark: SparkSession, made: list[str]) -> None:
+    while made:
+        file_system, location = hadoop_path(spark, made.pop())
+        file_system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return root

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.keyed import latest_per_key
-from tillroll.schema import BIGINT, FACT_SALES, INVOICES
-from tillroll.sources.csv_lines import scan_files
+from tillroll.schema import BIGINT, DIMENSIONS, FACT_SALES, INVOICES
+from tillroll.sources.dated_tables import DatedTable
 from tillroll.sources.progress import Progress
 from tillroll.sources.sales_files import Delivery
-from tillroll.sources.tables import MonthlyTable, Table
-from tillroll.streaming.runner import computing_once, file_stream, journal_of, start_stream
+from tillroll.sources.tables import Table
+from tillroll.streaming.inbox import pieces_of_batch, stream_file_names
+from tillroll.streaming.runner import computing_once, journal_of, start_stream
 from tillroll.warehouse.landing import land
 from tillroll.warehouse.layers import Extension
 from tillroll.warehouse.normalised import INVOICE_KEY, invoice_headers
@@ -21,23 +22,24 @@ def start_landing(
 ) -> StreamingQuery:
     """Land each sound sales file that appears under ``inbox``. Receipts are kept in the checkpoint's journal.
 
-    Move files into the inbox when they are complete. A file in parts must reach a single micro-batch, so move its
-    folder in whole and don't limit the files per batch.
+    Move files into the inbox when they are complete, and a folder of pieces as a whole. The stream carries only file
+    names, and a batch reads every file that it names with all its pieces, whatever ``max_files_per_batch`` is.
     """
 
-    def write_batch(scan: DataFrame, batch_id: int) -> None:
-        land(Delivery.from_scan(scan), raw, Progress(raw.spark, journal_of(checkpoint), batch_id))
+    def write_batch(arrivals: DataFrame, batch_id: int) -> None:
+        progress = Progress(raw.spark, journal_of(checkpoint), batch_id)
+        land(Delivery.from_pieces(raw.spark, inbox, pieces_of_batch(inbox, arrivals, progress)), raw, progress)
 
-    return start_stream(scan_files(file_stream(raw.spark, max_files_per_batch), inbox), write_batch, checkpoint, every)
+    return start_stream(stream_file_names(raw.spark, inbox, max_files_per_batch), write_batch, checkpoint, every)
 
 
-def invoice_table(spark: SparkSession, folder: str) -> MonthlyTable:
+def invoice_table(spark: SparkSession, folder: str) -> DatedTable:
     """The invoice table of a stream. Each header keeps its ``src_seq``, so that an older line cannot replace it."""
-    return MonthlyTable(spark, folder, INVOICES.plus(src_seq=BIGINT), "date")
+    return DatedTable(spark, folder, INVOICES.plus(src_seq=BIGINT))
 
 
 def start_invoice_upsert(
-    rows: DataFrame, table: MonthlyTable, checkpoint: str, every: str | None = None
+    rows: DataFrame, table: DatedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep an :func:`invoice_table` current from a stream of raw rows in any order."""
 
@@ -45,9 +47,9 @@ def start_invoice_upsert(
         return latest_per_key(stored.unionByName(headers), INVOICE_KEY, ["src_seq"])
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(invoice_headers(batch), keep_latest)
+        table.merge(invoice_headers(batch), INVOICE_KEY, keep_latest)
 
-    return start_stream(rows, write_batch, checkpoint, every)
+    return start_stream(rows, write_batch, checkpoint, every, replaced=[table])
 
 
 def start_star_load(
@@ -62,4 +64,5 @@ def start_star_load(
         extension.write_dimensions()
         extension.write_facts()
 
-    return start_stream(rows, write_batch, checkpoint, every)
+    dimensions = [warehouse.tables[spec.name] for spec in DIMENSIONS]
+    return start_stream(rows, write_batch, checkpoint, every, replaced=dimensions)

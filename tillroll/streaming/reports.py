@@ -13,8 +13,9 @@ from tillroll.functions.amounts import sum_or_zero
 from tillroll.operators.holidays import with_holidays
 from tillroll.operators.reshape import without_nulls
 from tillroll.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TableSpec
-from tillroll.sources.scratch import materialise
-from tillroll.sources.tables import MonthlyTable, Table
+from tillroll.session import session_setting
+from tillroll.sources.dated_tables import DatedTable
+from tillroll.sources.tables import Table
 from tillroll.streaming.runner import start_stream
 
 MONTHLY_REPORT = TableSpec(
@@ -32,7 +33,9 @@ DAILY_REPORT = TableSpec(
         quantity=BIGINT,
         batch_id=BIGINT,
     ),
+    stored_by=("sale_date", "branch"),
 )
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DAILY_SUMS = ("n_lines", "total_sales", "quantity")
 
 
@@ -41,7 +44,7 @@ def start_monthly_report(rows: DataFrame, table: Table, checkpoint: str, every:
 
     The state has a row of running totals for each month and a row for each invoice in it. An aggregate, unlike
     ``dropDuplicates``, combines a hot invoice's lines before the shuffle. Each batch adds the invoices that it is
-    the first to see. An exact count has to remember every invoice, so use the RocksDB state store.
+    the first to see. An exact count has to remember every invoice, so the state is kept on disk, in RocksDB.
     """
     sales = without_nulls(prepare_sales(rows), "month")
     # In a stream, the current timestamp is the same for a whole micro-batch and for any repeat of it.
@@ -61,27 +64,28 @@ def start_monthly_report(rows: DataFrame, table: Table, checkpoint: str, every:
         )
         table.replace(_add_months(table.read(), months, batch_id))
 
-    return start_stream(state, write_batch, checkpoint, every, "update")
+    with session_setting(rows.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        return start_stream(state, write_batch, checkpoint, every, "update", [table])
 
 
-def daily_report_table(spark: SparkSession, folder: str) -> MonthlyTable:
-    """The table of sales per branch and day in a folder, partitioned by month."""
-    return MonthlyTable(spark, folder, DAILY_REPORT, "sale_date")
+def daily_report_table(spark: SparkSession, folder: str) -> DatedTable:
+    """The table of sales per branch and day in a folder, stored by date."""
+    return DatedTable(spark, folder, DAILY_REPORT)
 
 
 def start_daily_report(
-    rows: DataFrame, holidays: DataFrame, table: MonthlyTable, checkpoint: str, every: str | None = None
+    rows: DataFrame, holidays: DataFrame, table: DatedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a :func:`daily_report_table` of branch sales current from a stream of raw rows.
 
-    Its measures add up, so the table itself is the only state, and a batch rewrites just the months that it touches.
+    Its measures add up, so the table itself is the only state, and a batch rewrites just the periods that it touches.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         days = with_holidays(summarise_days(batch, *_DAILY_SUMS), holidays).withColumn("batch_id", F.lit(batch_id))
-        table.merge(materialise(days, "days"), _add_days)
+        table.merge(days, DAY_KEY, _add_days)
 
-    return start_stream(rows, write_batch, checkpoint, every)
+    return start_stream(rows, write_batch, checkpoint, every, replaced=[table])
 
 
 def _add_days(stored: DataFrame, days: DataFrame) -> DataFrame:

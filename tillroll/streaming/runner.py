@@ -1,14 +1,22 @@
 """Reading raw rows as a stream, and starting a stream that writes each micro-batch itself."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schema import RAW_SALES
+from tillroll.sources.dated_tables import DatedTable
+from tillroll.sources.scratch import scratch_scope
+from tillroll.sources.tables import Table
+from tillroll.sources.versions import expire
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# How long a stream keeps the content that it has replaced, for readers that began before.
+READER_GRACE = timedelta(hours=6)
+
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of files as they appear. Limiting the files per batch keeps a backlog from becoming one huge batch."""
@@ -22,15 +30,30 @@ def stream_raw_sales(spark: SparkSession, folder: str, max_files_per_batch: int
 
 
 def start_stream(
-    rows: DataFrame, write_batch: BatchWriter, checkpoint: str, every: str | None, output_mode: str = "append"
+    rows: DataFrame,
+    write_batch: BatchWriter,
+    checkpoint: str,
+    every: str | None,
+    output_mode: str = "append",
+    replaced: Sequence[Table | DatedTable] = (),
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``write_batch``, which after a stop may get the last one again.
 
     The stream looks for new input ``every`` so often, such as ``"5 minutes"``. Without that, it works through what
     has arrived and then ends. ``checkpoint`` is a shared folder that keeps its progress between runs.
+
+    A batch's working tables are removed after it. So is content that this run wrote to the ``replaced`` tables and
+    superseded more than ``READER_GRACE`` ago.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            write_batch(batch, batch_id)
+        for table in replaced:
+            expire(table.spark, table.superseded(), READER_GRACE)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
