@@ -1,26 +1,32 @@
 """Stored tables keep their rows through failed writes and lost catalogs."""
 
-from datetime import date
-from functools import partial
+import time
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, tuples
-from tillroll.operators.keyed import upsert
+from tests.support import UNMERGED_SHUFFLES, assert_same_rows, frame, local_path, settings, tuples
 from tillroll.schema import BIGINT, DATE, TEXT, TableSpec
-from tillroll.sources.database import Database
+from tillroll.sources import periods, versions
+from tillroll.sources.database import Database, IncompleteTransferError
+from tillroll.sources.dated_tables import DatedTable
 from tillroll.sources.progress import Progress
 from tillroll.sources.scratch import CHECKPOINT_SETTING, materialise
-from tillroll.sources.tables import MonthlyTable, Table
-from tillroll.warehouse.maintenance import upsert_whole
+from tillroll.sources.tables import Table
+from tillroll.warehouse.maintenance import sort_by_date, with_stored_place
 
 NOTES = TableSpec("notes", dict(note_id=BIGINT, text=TEXT))
 DIARY = TableSpec("diary", dict(day=DATE, text=TEXT))
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 
 
+def folders_of(paths) -> set[int]:
+    return {int(path.partition("period=")[2].partition("/")[0]) for path in paths}
+
+
 def failing(rows):
     return rows.withColumn("text", F.raise_error(F.concat(F.lit("made-up failure "), "text")).cast("string"))
 
@@ -31,9 +37,9 @@ def notes(spark) -> Table:
 
 
 @pytest.fixture
-def diary(spark, tmp_path) -> MonthlyTable:
-    table = MonthlyTable(spark, str(tmp_path), DIARY, "day")
-    table.fill(frame(spark, DIARY.ddl, [(JANUARY, "a"), (FEBRUARY, "b"), (None, "c")]))
+def diary(spark, tmp_path) -> DatedTable:
+    table = DatedTable(spark, str(tmp_path), DIARY.by_date("day"))
+    table.replace(frame(spark, DIARY.ddl, [(JANUARY, "a"), (FEBRUARY, "b"), (None, "c")]))
     return table
 
 
@@ -48,7 +54,7 @@ def test_a_failed_replacement_changes_nothing(notes):
     with pytest.raises(PySparkException, match="made-up failure"):
         notes.replace(failing(notes.read()))
     assert tuples(notes.read()) == [(1, "a"), (2, "b")]
-    assert notes.superseded() == []
+    assert notes.superseded() == {}
 
 
 def test_a_new_catalog_finds_the_latest_complete_content(spark, notes):
@@ -64,29 +70,78 @@ def test_the_highest_key_is_found_whatever_the_hint(notes):
     assert [notes.highest_key(hint) for hint in (None, 1, 2, 50)] == [2] * 4
 
 
-def test_a_table_is_rewritten_only_for_a_key_that_it_holds(spark, notes):
-    upsert_whole(notes, frame(spark, NOTES.ddl, [(3, "c")]), ["note_id"])
-    assert notes.superseded() == []
-    upsert_whole(notes, frame(spark, NOTES.ddl, [(3, "C"), (4, "d")]), ["note_id"])
-    assert tuples(notes.read()) == [(1, "a"), (2, "b"), (3, "C"), (4, "d")]
+def test_a_merge_rewrites_nothing_for_a_new_month_and_only_its_months_otherwise(spark, diary):
+    diary.merge(frame(spark, DIARY.ddl, [(date(2000, 1, 1), "d")]), ["day"])
+    assert diary.superseded() == {}
+    diary.merge(frame(spark, DIARY.ddl, [(FEBRUARY, "B"), (None, "C")]), ["day"])
+    assert_same_rows(diary.read(), [(date(2000, 1, 1), "d"), (JANUARY, "a"), (FEBRUARY, "B"), (None, "C")])
+    assert folders_of(diary.superseded()) == {0, 20240200}
+
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_month_that_grows_is_split_and_then_merged_day_by_day(spark, diary, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(periods, "MAX_MONTH_ROWS", 2)
+    sixth, seventh = date(2024, 1, 6), date(2024, 1, 7)
+    diary.merge(frame(spark, DIARY.ddl, [(sixth, "d"), (seventh, "e")]), ["day"])
+    files = diary.read().inputFiles()
+    assert folders_of(files) == {0, 20240105, 20240106, 20240107, 20240200}
 
-def test_a_merge_rewrites_only_its_months(spark, diary):
-    diary.merge(frame(spark, DIARY.ddl, [(FEBRUARY, "B"), (None, "C")]), partial(upsert, keys=["day"]))
-    assert_same_rows(diary.read(), [(JANUARY, "a"), (FEBRUARY, "B"), (None, "C")])
-    assert [path.rpartition("=")[2] for path in diary.superseded()] == ["0", "202402"]
+    # The other days' files are spoilt for the test, so that opening one would fail.
+    others = {local_path(path): local_path(path).read_bytes() for path in files if "20240106" not in path}
+    for path in others:
+        path.write_bytes(b"no Parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        diary.merge(frame(spark, DIARY.ddl, [(sixth, "D"), (date(2000, 1, 1), "f")]), ["day"])
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert sorted(row.text for row in diary.read().collect()) == ["D", "a", "b", "c", "e", "f"]
+    assert folders_of(diary.superseded()) == {20240100, 20240106}
 
 
 def test_a_failed_merge_can_be_run_again(spark, diary):
     batch = frame(spark, DIARY.ddl, [(date(2024, 1, 6), "d")])
     with pytest.raises(PySparkException, match="made-up failure"):
-        diary.merge(batch, lambda stored, new: failing(stored.union(new)))
+        diary.merge(batch, ["day"], lambda stored, new: failing(stored.union(new)))
     assert diary.read().count() == 3
     for _ in range(2):
-        diary.merge(batch, partial(upsert, keys=["day"]))
+        diary.merge(batch, ["day"])
     assert sorted(row.text for row in diary.read().collect()) == ["a", "b", "c", "d"]
 
 
+def test_replacing_a_dated_table_drops_the_months_that_the_new_rows_lack(spark, diary):
+    diary.merge(frame(spark, DIARY.ddl, [(FEBRUARY, "B")]), ["day"])
+    diary.replace(frame(spark, DIARY.ddl, [(JANUARY, "A")]))
+    assert len(versions.expire(spark, diary.superseded(), timedelta(0))) == 2
+    assert tuples(diary.read()) == [(JANUARY, "A")] and diary.superseded() == {}
+
+
+def test_a_sorted_table_has_each_date_in_key_order_and_in_its_own_month(spark):
+    table = Table.working_copy(DIARY, frame(spark, DIARY.ddl, [(JANUARY, text) for text in "fbd"] + [(None, "x")]))
+    table.append(frame(spark, DIARY.ddl, [(FEBRUARY, "y"), (JANUARY, None), *((JANUARY, text) for text in "eaac")]))
+    with settings(spark, UNMERGED_SHUFFLES):
+        table = sort_by_date(table, "day", "text")
+    january = table.read_periods(periods.periods_touched(frame(spark, DIARY.ddl, [(JANUARY, None)]), table.spec))
+    assert folders_of(january.inputFiles()) == {20240100} and len(january.inputFiles()) > 1
+    expected = [(JANUARY, text, place) for place, text in enumerate([*"aabcdef", None], 1)]
+    assert_same_rows(with_stored_place(table).drop("stored_date"), [*expected, (FEBRUARY, "y", 1), (None, "x", 1)])
+
+
+def test_only_content_that_this_run_wrote_and_replaced_long_enough_ago_is_deleted(spark, notes):
+    for _ in range(2):
+        notes.replace(notes.read())
+    in_progress = local_path(notes.folder) / "v00000003" / "_temporary"
+    in_progress.mkdir(parents=True)
+    assert versions.expire(spark, notes.superseded(), timedelta(hours=1)) == {}
+    with patch.object(versions, "_written_here", set()):
+        assert set(versions.expire(spark, notes.superseded(), timedelta(0)).values()) == {False}
+    assert len(notes.superseded()) == 2
+
+    with patch.object(time, "time", return_value=time.time() + 7200):
+        expired = versions.expire(spark, notes.superseded(), timedelta(hours=1))
+    assert len(expired) == 2 and all(expired.values()) and not any(local_path(path).exists() for path in expired)
+    assert tuples(notes.read()) == [(1, "a"), (2, "b")] and in_progress.exists()
+
+
 def test_an_append_that_stored_some_rows_adds_only_the_rest(spark, notes, tmp_path):
     progress = Progress(spark, str(tmp_path), 1)
     rows = frame(spark, NOTES.ddl, [(3, "c"), (4, "d"), (5, "e")])
@@ -100,11 +155,48 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialise(spark.range(3), "t").inputFiles())
 
 
-def test_a_transfer_survives_a_task_that_wrote_twice(spark, monkeypatch):
-    write = Database.write
-    monkeypatch.setattr(Database, "write", lambda self, rows, table: write(self, rows.union(rows.limit(2)), table))
-    rows = frame(spark, NOTES.ddl, [(-5, " a "), (2, None), (3, ""), (10**15, "\U0001f600")])
-    assert_same_rows(Database.embedded(spark).transfer(rows, "notes", "note_id"), rows)
+@pytest.fixture
+def odd_notes(spark):
+    return frame(spark, NOTES.ddl, [(-5, " a "), (2, None), (3, ""), (10**15, "\U0001f600")])
+
+
+def test_a_task_that_is_run_again_leaves_no_copies_in_the_database(spark, monkeypatch, odd_notes):
+    insert, committed_twice = Database.insert, [odd_notes.where("note_id = 3")]
+
+    def insert_with_a_repeat(self, rows, table):
+        if committed_twice:
+            insert(self, committed_twice.pop(), table)
+        insert(self, rows, table)
+
+    monkeypatch.setattr(Database, "insert", insert_with_a_repeat)
+    database = Database.embedded(spark)
+    assert_same_rows(database.transfer(odd_notes, "notes", "note_id"), odd_notes)
+    assert_same_rows(spark.read.jdbc(database.url, "notes"), odd_notes)
+
+
+@pytest.mark.parametrize("method", ["insert", "read"])
+def test_a_transfer_that_loses_rows_fails(spark, monkeypatch, odd_notes, method):
+    insert, read = Database.insert, Database.read
+    lossy = {
+        "insert": lambda self, rows, table: insert(self, rows.where("note_id != 3"), table),
+        "read": lambda *arguments: read(*arguments).where("note_id != 3"),
+    }
+    monkeypatch.setattr(Database, method, lossy[method])
+    with pytest.raises(IncompleteTransferError, match="3 .* 4"):
+        Database.embedded(spark).transfer(odd_notes, "notes", "note_id")
+
+
+def test_a_database_table_can_be_extended_and_replaced(spark, odd_notes):
+    database = Database.embedded(spark)
+    database.append(odd_notes.where("note_id = 2").withColumn("text", F.lit("stored")), "notes", "note_id")
+    database.append(odd_notes, "notes", "note_id")
+    assert_same_rows(spark.read.jdbc(database.url, "notes"), odd_notes.fillna("stored"))
+
+    with pytest.raises(PySparkException, match="made-up failure"):
+        database.replace(failing(odd_notes.fillna("")), "notes")
+    assert database.ask(spark, "SELECT COUNT(*) FROM notes") == [4]
+    database.replace(odd_notes.where("note_id < 3"), "notes")
+    assert_same_rows(spark.read.jdbc(database.url, "notes"), [(-5, " a "), (2, None)])
 
 
 def test_database_credentials_stay_out_of_logs():
