@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import left_join_lookup
+from tillroll.operators.repeats import repeated_batches
 from tillroll.operators.reshape import without_nulls
+from tillroll.schema import SALES_COLUMNS
 from tillroll.session import on_all_cores
 from tillroll.sources.csv_lines import file_headers
-from tillroll.sources.sales_files import missing_headers, parse_sales, required_headers
+from tillroll.sources.sales_files import Delivery, missing_headers, parse_sales, required_headers
 from tillroll.sources.scratch import materialise, write_and_read
 
 
@@ -25,10 +28,12 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def faults(lines: DataFrame) -> DataFrame:
     """One row per malformed line or faulty cell in the files that have all required columns, with the line's text."""
-    parsed = parse_sales(on_all_cores(lines).where("line_text != ''"), materialise(file_headers(lines), "headers"))
+    headers = materialise(file_headers(lines), "headers")
+    parsed = parse_sales(on_all_cores(lines).where("line_text != ''"), headers, "line_no")
     # Filtering on the array itself would make Spark split each line again for every checked cell.
-    found = parsed.where("line_no != header_no").select("file_id", "line_no", F.inline_outer("faults"), "line_text")
-    return without_nulls(found, "reason")
+    found = without_nulls(parsed.select("file_id", "line_no", F.inline_outer("faults"), "line_text"), "reason")
+    complete = headers.where(F.size(missing_headers()) == 0).select("file_id", "header_no")
+    return left_join_lookup(found, complete, "file_id", "line_no").where("line_no != header_no").drop("header_no")
 
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
@@ -37,15 +42,10 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
-    """The files with data whose non-empty lines, in any order, equal those of the earlier ``first_file_id``.
+    """The sound files in which every row repeats a row of an earlier sound file, so that landing would count it twice.
 
-    Landing takes such files and so doubles their sales. Files are compared by sums of 120 bits of their lines'
-    hashes, which each task can add up for its own part of a file.
+    Typed rows are compared, so the order of lines and columns, quoting and byte order marks don't matter, and a file
+    may repeat only part of another. ``first_file_id`` is the earliest of the ``n_earlier_files`` that first had them.
     """
-    digest = F.md5("line_text")
-    hash_sums = (F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16))
-    per_file = lines.where("line_text != ''").groupBy("file_id")
-    contents = per_file.agg(F.count("*").alias("n_lines"), F.array(*hash_sums).alias("hash")).where("n_lines > 1")
-    firsts = contents.groupBy("n_lines", "hash").agg(F.min("file_id").alias("first_file_id"))
-    copies = contents.join(firsts, ["n_lines", "hash"]).where("file_id != first_file_id")
-    return copies.select("file_id", "first_file_id", "n_lines")
+    repeated = repeated_batches(Delivery.from_lines(lines).sound_rows(), "file_id", SALES_COLUMNS)
+    return repeated.withColumnsRenamed({"first_origin": "first_file_id", "n_origins": "n_earlier_files"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.constraints import null_counts, orphan_keys, orphan_rows, repeated_keys
 from tillroll.operators.keyed import latest_per_key
 from tillroll.operators.reshape import union_labelled
-from tillroll.quality import files, layers, raw
+from tillroll.quality import files, layers, names, raw
 from tillroll.schema import DIM_BRANCHES, FACT_SALES, INVOICES
 from tillroll.session import run_together
 from tillroll.sources.datasets import (
@@ -43,11 +43,11 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, folder: str | Non
 def sales_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial landing: for each delivered file, whether it would land, why not, and with how many rows."""
     verdicts = Delivery.from_lines(read_dataset(spark, data_dir, SALES_CSV_LINES)).verdicts()
-    return verdicts.withColumn("reasons", F.array_join("reasons", "|"))
+    return verdicts.select("file_id", "is_sound", F.array_join("reasons", "|").alias("reasons"), "n_rows")
 
 
 def resent_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files that only repeat an earlier one, and would double its sales."""
+    """The delivered files that only repeat rows of earlier ones, and would double those sales."""
     return files.resent_files(read_dataset(spark, data_dir, SALES_CSV_LINES))
 
 
@@ -56,6 +56,11 @@ def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_dataset(spark, data_dir, SALES_CSV_LINES))
 
 
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch, city and product line names that differ only in case, white space or Unicode form."""
+    return names.spelling_variants(read_raw_sales(spark, data_dir))
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches, customers and invoices that the raw rows describe in more than one way."""
     return raw.conflicting_keys(read_raw_sales(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_date, utc_date
 from tillroll.functions.keys import customer_name
+from tillroll.operators.repeats import row_digest
 from tillroll.operators.reshape import union_labelled, without_nulls
 from tillroll.schema import SALES_COLUMNS
 from tillroll.warehouse.normalised import HEADER_COLUMNS
@@ -30,8 +31,8 @@ def conflicting_keys(raw: DataFrame) -> DataFrame:
 
 def load_history(raw: DataFrame) -> DataFrame:
     """Per load: its rows, how many of them repeat an earlier load's, its span of sale dates and its longest delay."""
-    copies = raw.groupBy(*SALES_COLUMNS, "loaded_at").agg(F.count("*").alias("n_rows"))
-    debuts = copies.groupBy(*SALES_COLUMNS).agg(
+    copies = raw.groupBy(row_digest(raw, SALES_COLUMNS).alias("digest"), "loaded_at").agg(F.count("*").alias("n_rows"))
+    debuts = copies.groupBy("digest").agg(
         F.min("loaded_at").alias("loaded_at"), F.min_by("n_rows", "loaded_at").alias("n_rows")
     )
     fresh = debuts.groupBy("loaded_at").agg(F.sum("n_rows").alias("fresh_rows"))
@@ -49,13 +50,13 @@ def load_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def mismatched_amounts(raw: DataFrame) -> DataFrame:
-    """One row per tax or total that its own line contradicts, with the ``stated`` and the ``expected`` amount.
+def mismatched_amounts(raw: DataFrame, tax_rate: float = TAX_RATE) -> DataFrame:
+    """One row per tax or total that price and quantity contradict, with the ``stated`` and the ``expected`` amount.
 
     Loads and reports take amounts as the till sent them, so a total changed by hand reaches all of them.
     """
     net = F.col("unit_price") * F.col("quantity")
-    expected = {"tax_5percent": net * TAX_RATE, "total": net + F.col("tax_5percent")}
+    expected = {"tax_5percent": net * tax_rate, "total": net * (1 + tax_rate)}
     amounts = (
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("stated"), value.alias("expected"))
         for name, value in expected.items()
