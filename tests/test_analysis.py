@@ -6,7 +6,9 @@ from tests import example
 from tests.support import assert_same_rows, tuples
 from tillroll.analysis import holidays, sales
 from tillroll.analysis.features import prepare_sales
-from tillroll.plans.analysis import PROFILES, REPORTS, analyse_sales
+from tillroll.analysis.summaries import Summaries
+from tillroll.plans.analysis import GROUPINGS, PROFILES, REPORTS, SUMMARY_REPORTS, analyse_sales
+from tillroll.sources.datasets import read_holidays, read_raw_sales
 from tillroll.sources.holiday_files import read_holiday_file
 from tillroll.sources.sales_files import Delivery
 
@@ -30,10 +32,18 @@ def rows(spark, folder):
 
 
 def test_every_report_is_stored(report):
-    assert not any(report(name).isEmpty() for name in (*PROFILES, *REPORTS, "files"))
+    assert not any(report(name).isEmpty() for name in (*PROFILES, *REPORTS, *SUMMARY_REPORTS, "files"))
     assert [row.invoice_id for row in report("preview").collect()] == ["I-01", "I-02", "I-03", "I-04", "I-05"]
 
 
+def test_reports_from_shared_summaries_equal_those_from_rows_although_invoices_are_split(spark, awkward_dir):
+    prepared = prepare_sales(read_raw_sales(spark, awkward_dir), read_holidays(spark, awkward_dir))
+    summaries = Summaries(prepared, GROUPINGS, rows_per_salt=50)
+    for report in SUMMARY_REPORTS.values():
+        assert report(summaries).dtypes == report(prepared).dtypes
+        assert_same_rows(report(summaries), report(prepared))
+
+
 def test_existing_reports_are_not_overwritten(spark, folder):
     with pytest.raises(FileExistsError):
         analyse_sales(spark, str(folder / "sales"), None, str(folder / "reports"))

@@ -6,13 +6,13 @@ Rows without a readable date count as ordinary, and only days with sales count a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.analysis.measures import DAY_KEY, summarise
+from tillroll.analysis.measures import DAY_KEY, Sales, summarise
 from tillroll.functions.amounts import unless_zero
 from tillroll.operators.quantiles import box_stats
 from tillroll.operators.ranking import highest_first, top_with_share
 
 
-def day_counts(sales: DataFrame) -> DataFrame:
+def day_counts(sales: Sales) -> DataFrame:
     """One row: the trading days of each type, and the rows sold on holidays."""
     return summarise(sales, ["sale_date", "is_holiday"], "n_lines").selectExpr(
         "count(*) AS total_days",
@@ -28,7 +28,7 @@ def dates(sales: DataFrame) -> DataFrame:
     return holidays.select(F.row_number().over(Window.orderBy("sale_date")).alias("place"), "*")
 
 
-def by_day_type(sales: DataFrame) -> DataFrame:
+def by_day_type(sales: Sales) -> DataFrame:
     """Totals, means and the share of sales for the two types of day."""
     others = ["avg_transaction", "transactions", "quantity", "avg_rating"]
     return summarise(sales, ["is_holiday"], "total_sales", *others).selectExpr(
@@ -41,7 +41,7 @@ def day_type_boxes(sales: DataFrame) -> DataFrame:
     return box_stats(sales, ["is_holiday"], "total")
 
 
-def daily_rates(sales: DataFrame) -> DataFrame:
+def daily_rates(sales: Sales) -> DataFrame:
     """Sales, transactions and items per trading day, for the two types of day."""
     totals = summarise(sales, ["is_holiday"], "n_days", "total_sales", "transactions", "quantity", "avg_rating")
     rates = {"sales_per_day": "total_sales", "transactions_per_day": "transactions", "items_per_day": "items_sold"}
@@ -50,7 +50,7 @@ def daily_rates(sales: DataFrame) -> DataFrame:
     )
 
 
-def ranking(sales: DataFrame) -> DataFrame:
+def ranking(sales: Sales) -> DataFrame:
     """The named holidays, of which there are at most 366, ranked by mean line total."""
     means = summarise(sales, ["holiday_name"], "avg_transaction", "avg_quantity", "avg_rating")
     place = F.row_number().over(Window.orderBy(*highest_first("avg_transaction", 6, "holiday_name")))

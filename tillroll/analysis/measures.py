@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.analysis.summaries import Summaries
+from tillroll.functions.amounts import exact_sum
 from tillroll.functions.dates import iso_date
 from tillroll.operators.reshape import without_nulls
 
@@ -23,13 +25,27 @@ MEASURES = {
     "avg_transaction": "avg(total)",
     "avg_quantity": "avg(quantity)",
     "avg_rating": "avg(rating)",
+    "n_total": "count(total)",
+    "n_rating": "count(rating)",
 }
+# Sums that don't depend on the order of adding, and their columns.
+EXACT_SUMS = {"exact_total": "total", "exact_rating": "rating"}
 DAY_KEY = ["branch", "sale_date"]
 
+Sales = DataFrame | Summaries
 
-def summarise(sales: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """The named ``MEASURES`` for each combination of keys. Rows with a null key are left out."""
-    return without_nulls(sales, *keys).groupBy(*keys).agg(*(F.expr(MEASURES[name]).alias(name) for name in measures))
+
+def aggregate(sales: Sales, keys: Sequence[str], *measures: str) -> DataFrame:
+    """The named ``MEASURES`` and ``EXACT_SUMS`` for each combination of keys, null keys included."""
+    if isinstance(sales, Summaries):
+        return sales.aggregate(keys, measures)
+    columns = (exact_sum(EXACT_SUMS[name]) if name in EXACT_SUMS else F.expr(MEASURES[name]) for name in measures)
+    return sales.groupBy(*keys).agg(*(column.alias(name) for column, name in zip(columns, measures)))
+
+
+def summarise(sales: Sales, keys: Sequence[str], *measures: str) -> DataFrame:
+    """As :func:`aggregate`, but rows with a null key are left out."""
+    return without_nulls(aggregate(sales, keys, *measures), *keys)
 
 
 def summarise_days(raw: DataFrame, *measures: str) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Reports by month, branch, product line and customer segment. Each takes prepared sales."""
+"""Reports by month, branch, product line and customer segment. Each takes prepared sales or their summaries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analysis.measures import MEASURES, summarise
-from tillroll.functions.amounts import exact_sum, percent, to_two_places, unless_zero
+from tillroll.analysis.measures import Sales, aggregate, summarise
+from tillroll.functions.amounts import percent, to_two_places, unless_zero
 from tillroll.operators.joins import complete_groups
 from tillroll.operators.ordering import with_sequence
 from tillroll.operators.quantiles import box_stats
 from tillroll.operators.ranking import highest_first, top_with_share, with_share
-from tillroll.operators.reshape import without_nulls
+from tillroll.operators.reshape import union_labelled, without_nulls
 
 SEGMENT = ["customer_type", "gender"]
 
@@ -21,33 +21,46 @@ KPI_LABELS = {
     "Average Transaction Value": "avg_transaction",
     "Total Quantity Sold": "quantity",
 }
+# The reports of the overview: the keys of each, and SQL for its label and sub-label.
+OVERVIEW = {
+    "overall": ([], "'all'", "''"),
+    "month": (["month"], "string(month)", "''"),
+    "branch": (["branch"], "branch", "''"),
+    "product_line": (["product_line"], "product_line", "''"),
+    "segment": (SEGMENT, *SEGMENT),
+    "day_type": (["is_holiday"], "if(is_holiday, 'holiday', 'ordinary')", "''"),
+    "holiday": (["holiday_name"], "holiday_name", "''"),
+}
 
 
-def kpis(sales: DataFrame) -> DataFrame:
+def kpis(sales: Sales) -> DataFrame:
     """The five headline figures, as ``metric`` and ``value``."""
     return summarise(sales, [], *KPI_LABELS.values()).toDF(*KPI_LABELS).unpivot([], None, "metric", "value")
 
 
-def by_month(sales: DataFrame) -> DataFrame:
+def by_month(sales: Sales) -> DataFrame:
     """Sales, transactions and quantity per month of the year, with years pooled."""
     return summarise(sales, ["month"], "total_sales", "transactions", "quantity")
 
 
-def branch_scorecard(sales: DataFrame, complete: bool = False) -> DataFrame:
+def branch_scorecard(sales: Sales, complete: bool = False) -> DataFrame:
     """Each branch's figures per city, at two places. ``complete`` also lists it in the cities that it is not in.
 
     Sums are exact, so that how a half is settled does not depend on the order in which tasks finish.
     """
-    groups = sales.groupBy("branch", "city").agg(
-        to_two_places(exact_sum("total")).alias("total_sales"),
-        to_two_places(F.try_divide(exact_sum("total"), F.count("total"))).alias("avg_transaction"),
-        F.expr(MEASURES["transactions"]).alias("transactions"),
-        to_two_places(F.try_divide(exact_sum("rating"), F.count("rating"))).alias("avg_rating"),
+    sums = aggregate(sales, ["branch", "city"], "exact_total", "n_total", "transactions", "exact_rating", "n_rating")
+    groups = sums.select(
+        "branch",
+        "city",
+        to_two_places(F.col("exact_total")).alias("total_sales"),
+        to_two_places(F.try_divide("exact_total", "n_total")).alias("avg_transaction"),
+        "transactions",
+        to_two_places(F.try_divide("exact_rating", "n_rating")).alias("avg_rating"),
     )
     return _pairs(groups, "branch", "city", complete)
 
 
-def branch_shares(sales: DataFrame) -> DataFrame:
+def branch_shares(sales: Sales) -> DataFrame:
     """Each branch's sales, and their percentage of all branches' sales."""
     return with_share(summarise(sales, ["branch"], "total_sales"), "total_sales")
 
@@ -57,12 +70,12 @@ def busy_hours(sales: DataFrame) -> DataFrame:
     return summarise(sales, ["branch", "day_of_week", "hour"], "transactions", "total_sales", "avg_rating")
 
 
-def top_product_lines(sales: DataFrame, n: int = 5) -> DataFrame:
+def top_product_lines(sales: Sales, n: int = 5) -> DataFrame:
     """The ``n`` best-selling product lines, and each one's share among those ``n``."""
     return top_with_share(summarise(sales, ["product_line"], "total_sales"), "total_sales", "product_line", n)
 
 
-def product_margins(sales: DataFrame) -> DataFrame:
+def product_margins(sales: Sales) -> DataFrame:
     """All product lines, ranked by gross income as a percentage of sales. The tills' own margins are not used."""
     lines = summarise(sales, ["product_line"], "total_sales", "gross_income")
     margins = lines.withColumn("margin_pct", percent("gross_income", unless_zero("total_sales", 4)))
@@ -70,10 +83,9 @@ def product_margins(sales: DataFrame) -> DataFrame:
     return ranked.select(F.col("place").cast("int"), *margins.columns)
 
 
-def by_segment(sales: DataFrame, complete: bool = False) -> DataFrame:
+def by_segment(sales: Sales, complete: bool = False) -> DataFrame:
     """Transactions, sales and mean rating per customer segment. ``complete`` also lists segments without sales."""
-    measures = (F.expr(MEASURES[name]).alias(name) for name in ("transactions", "total_sales", "avg_rating"))
-    return _pairs(sales.groupBy(*SEGMENT).agg(*measures), *SEGMENT, complete)
+    return _pairs(aggregate(sales, SEGMENT, "transactions", "total_sales", "avg_rating"), *SEGMENT, complete)
 
 
 def segment_boxes(sales: DataFrame) -> DataFrame:
@@ -81,21 +93,14 @@ def segment_boxes(sales: DataFrame) -> DataFrame:
     return box_stats(sales, SEGMENT, "total")
 
 
-def overview(sales: DataFrame) -> DataFrame:
-    """The main measures for every group of seven reports, in one pass over sales that carry holidays."""
-    groups = sales.selectExpr(
-        "*",
-        """stack(7,
-            'overall', 'all', '',
-            'month', string(month), '',
-            'branch', branch, '',
-            'product_line', product_line, '',
-            'segment', customer_type, gender,
-            'day_type', if(is_holiday, 'holiday', 'ordinary'), '',
-            'holiday', holiday_name, ''
-        ) AS (report, label, sub_label)""",
-    )
-    return summarise(groups, ["report", "label", "sub_label"], "total_sales", "transactions", "quantity", "avg_rating")
+def overview(sales: Sales) -> DataFrame:
+    """The main measures for every group of seven reports. Give it summaries, or it reads the sales seven times."""
+    measures = ("total_sales", "transactions", "quantity", "avg_rating")
+    reports = {
+        name: summarise(sales, keys, *measures).selectExpr(f"{label} AS label", f"{sub_label} AS sub_label", *measures)
+        for name, (keys, label, sub_label) in OVERVIEW.items()
+    }
+    return union_labelled(reports, "report")
 
 
 def _pairs(groups: DataFrame, first: str, second: str, complete: bool) -> DataFrame:

@@ -1,19 +1,20 @@
 """The sales analysis: from delivered sales files and a holiday file to a folder of stored reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analysis import holidays, profile, sales
 from tillroll.analysis.features import prepare_sales
+from tillroll.analysis.summaries import Summaries
 from tillroll.schema import CATEGORY_COLUMNS, SALES_COLUMNS
 from tillroll.session import run_together
 from tillroll.sources.csv_lines import SPLIT
 from tillroll.sources.folders import names_in
 from tillroll.sources.holiday_files import read_holiday_file
 from tillroll.sources.sales_files import Delivery
-from tillroll.sources.scratch import write_and_read
+from tillroll.sources.scratch import materialise, write_and_read
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +30,10 @@ REPORTS: dict[str, Report] = {
     "correlation_matrix": profile.correlation_matrix,
     "segment_boxes": sales.segment_boxes,
     "day_type_boxes": holidays.day_type_boxes,
+    "holiday_dates": holidays.dates,
+}
+# These reports only need sums per group, which one shuffle gives for all of the groupings below.
+SUMMARY_REPORTS: dict[str, Callable[[Summaries], DataFrame]] = {
     "overview": sales.overview,
     "kpis": sales.kpis,
     "months": sales.by_month,
@@ -41,9 +46,9 @@ REPORTS: dict[str, Report] = {
     "day_counts": holidays.day_counts,
     "day_types": holidays.by_day_type,
     "daily_rates": holidays.daily_rates,
-    "holiday_dates": holidays.dates,
     "holiday_ranking": holidays.ranking,
 }
+GROUPINGS = [*(keys for keys, _, _ in sales.OVERVIEW.values()), ["branch", "city"], ["sale_date", "is_holiday"]]
 
 
 def analyse_sales(spark: SparkSession, sales_folder: str, holiday_file: str | None, output_folder: str) -> DataFrame:
@@ -55,20 +60,24 @@ def analyse_sales(spark: SparkSession, sales_folder: str, holiday_file: str | No
     if names_in(spark, output_folder):
         raise FileExistsError(f"{output_folder} is not empty")
 
-    def write(name: str, report: Report, source: DataFrame) -> tuple[str, DataFrame]:
-        return name, write_and_read(report(source), f"{output_folder}/{name}")
+    def write_all(reports: Mapping[str, Callable], source: DataFrame | Summaries) -> dict[str, DataFrame]:
+        def write(name: str) -> DataFrame:
+            return write_and_read(reports[name](source), f"{output_folder}/{name}")
+
+        return dict(zip(reports, run_together(spark, (partial(write, name) for name in reports))))
 
     def preview(rows: DataFrame) -> DataFrame:
         return profile.first_rows(rows, [*SPLIT, "row"]).select(*SALES_COLUMNS)
 
     calendar = read_holiday_file(spark, holiday_file)
     delivery = Delivery.from_folder(spark, sales_folder)
-    lines = delivery.sound_rows(write_and_read(delivery.verdicts(), f"{output_folder}/files"))
-    delivered = lines.select(*SALES_COLUMNS)
-    prepared = prepare_sales(delivered, calendar)
+    sound = delivery.sound_rows(write_and_read(delivery.verdicts().drop("content_hash"), f"{output_folder}/files"))
+    stored = materialise(prepare_sales(sound.withColumn("date_text", sound["sale_date"]), calendar), "sales")
+    lines = stored.withColumn("sale_date", stored["date_text"])
     jobs = [
-        *(partial(write, name, report, delivered) for name, report in PROFILES.items()),
-        *(partial(write, name, report, prepared) for name, report in REPORTS.items()),
-        partial(write, "preview", preview, lines),
+        lambda: write_all(SUMMARY_REPORTS, Summaries(stored, GROUPINGS)),
+        partial(write_all, PROFILES, lines.select(*SALES_COLUMNS)),
+        partial(write_all, REPORTS, stored.drop(*SPLIT, "row", "date_text")),
+        partial(write_all, {"preview": preview}, lines),
     ]
-    return dict(run_together(spark, jobs))["overview"]
+    return run_together(spark, jobs)[0]["overview"]
