@@ -48,7 +48,17 @@ def test_check_names_what_to_mend(spark, run, tmp_path):
     example.deliver(tmp_path / "in", [example.LINES[0].replace(",2,", ",two,")])
     status, output = run("check", "--sales", tmp_path / "in", "--output", tmp_path / "out")
     assert status == cli.FINDINGS and "Ratnig" in output and "not_integer" in output
-    assert spark.read.parquet(str(tmp_path / "out")).first().cell == "two"
+    assert spark.read.parquet(str(tmp_path / "out" / "lines")).first().cell == "two"
+
+
+def test_check_stores_more_findings_than_it_shows(spark, run, tmp_path):
+    for number in range(60):
+        example.write_lines(tmp_path / "in" / f"{number}.csv", [example.HEADER.replace("Rating", f"Rating {number}")])
+    example.write_lines(tmp_path / "in" / "empty.csv", [])
+    assert run("check", "--sales", tmp_path / "in", "--output", tmp_path / "out")[0] == cli.FINDINGS
+    headers = spark.read.parquet(str(tmp_path / "out" / "headers")).collect()
+    assert {row.extra_columns for row in headers} == {f"Rating {number}" for number in range(60)}
+    assert spark.read.parquet(str(tmp_path / "out" / "files")).count() == 61
 
 
 def test_holidays_fills_the_file(run, tmp_path):

@@ -3,18 +3,24 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalogue import QUERY_MODULES, queries_in
+from tillroll.plans import publishing
 from tillroll.plans.analysis import analyse_sales
 from tillroll.plans.loads import load_warehouse
+from tillroll.plans.retention import expire_replaced
+from tillroll.plans.undo import undo_repeated_loads
 from tillroll.quality import files, layers
 from tillroll.session import build_session
 from tillroll.sources.csv_lines import read_lines
-from tillroll.sources.holiday_files import cached_holidays, read_response_files
-from tillroll.sources.scratch import clear_scratch
+from tillroll.sources.holiday_files import cached_holidays, read_holiday_file, read_response_files
+from tillroll.sources.sales_files import Delivery
+from tillroll.sources.scratch import clear_scratch, write_and_read
 from tillroll.streaming.loads import start_landing
 from tillroll.streaming.runner import journal_of
 from tillroll.warehouse.landing import read_receipts
@@ -56,10 +62,39 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Say why sales files would be rejected, and write their faulty lines to a new folder."""
+    """Say why sales files would be rejected, and store all findings in a new folder as files, headers and lines."""
     lines = read_lines(spark, args.sales)
-    bad_headers = files.check_headers(lines).where("NOT header_ok")
-    return max(_report(bad_headers), _report(files.quarantine(lines, args.output)))
+    rejected = Delivery.from_folder(spark, args.sales).verdicts().where("NOT is_sound")
+    findings = [
+        write_and_read(rejected.select("file_id", "reasons", "bad_lines", "first_bad_line"), f"{args.output}/files"),
+        write_and_read(files.check_headers(lines).where("NOT header_ok"), f"{args.output}/headers"),
+        files.quarantine(lines, f"{args.output}/lines"),
+    ]
+    return max(map(_report, findings))
+
+
+def undo(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take loads that ran twice back out of the raw table and both layers. Run it again to resume after a failure."""
+    warehouse = Warehouse.named(spark, *args.namespaces, args.location).create()
+    print(f"{undo_repeated_loads(warehouse, read_holiday_file(spark, args.holidays)).count()} rows removed")
+    return 0
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a SQL database in step with the raw table and the star, as DATABASE_USER with DATABASE_PASSWORD."""
+    login = {name: value for name in ("user", "password") if (value := os.environ.get(f"DATABASE_{name.upper()}"))}
+    database = Database(args.url, login)
+    publishing.publish(Warehouse.named(spark, *args.namespaces, args.location).create(), database)
+    _show(publishing.published_totals(spark, database))
+    return 0
+
+
+def expired(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List, one per line, the folders of replaced content whose grace period is over and that you may delete."""
+    for folder in expire_replaced(spark, *args.namespaces, timedelta(hours=args.grace_hours), args.location):
+        if not folder.deleted:
+            print(folder.path)
+    return 0
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -100,6 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
         "output": dict(required=True, help="new folder for the result"),
         "file": dict(required=True, help="holiday CSV file"),
         "responses": dict(required=True, help="saved answers of the holiday service, one per file"),
+        "url": dict(required=True, help="JDBC address of the database"),
+        "grace-hours": dict(type=float, default=24 * 7, help="how long readers may go on using replaced content"),
         "data": dict(required=True, help="folder of Parquet datasets"),
     }
 
@@ -115,6 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(watch, "inbox", "checkpoint", "every", "namespaces", "location")
     add(audit, "namespaces", "location")
     add(check, "sales", "output")
+    add(undo, "holidays", "namespaces", "location")
+    add(publish, "url", "namespaces", "location")
+    add(expired, "grace-hours", "namespaces", "location")
     add(analyse, "sales", "holidays", "output")
     add(holidays, "file", "responses")
     known = queries_in(*QUERY_MODULES)

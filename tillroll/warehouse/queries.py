@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema
+from tillroll.operators.joins import left_join_salted
 from tillroll.operators.keyed import latest_per_key, latest_version
 from tillroll.operators.reshape import union_labelled
+from tillroll.plans import undo
 from tillroll.session import run_together
 from tillroll.sources.datasets import (
     SALES_CSV_LINES,
@@ -25,13 +27,14 @@ from tillroll.sources.datasets import (
     read_holidays,
     read_raw_sales,
 )
+from tillroll.sources.dated_tables import DatedTable
 from tillroll.sources.sales_files import Delivery
 from tillroll.sources.scratch import materialise, scratch_folder
-from tillroll.sources.tables import MonthlyTable, Table
+from tillroll.sources.tables import Table
 from tillroll.warehouse import maintenance, normalised, star, views
 from tillroll.warehouse.daily import DailySales
 from tillroll.warehouse.derived import DerivedTables
-from tillroll.warehouse.layers import rebuild_normalised, rebuild_star
+from tillroll.warehouse.layers import Rebuild, rebuild_normalised, rebuild_star
 from tillroll.warehouse.members import Members
 from tillroll.warehouse.numbering import number_sales
 from tillroll.warehouse.store import Warehouse, control_totals
@@ -175,11 +178,22 @@ def compact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices after the raw table's headers have been merged in, each with what became of it."""
-    spec = STORED_INVOICES.without("write_seq")
-    table = MonthlyTable(spark, scratch_folder(spark, "invoices"), spec, "invoice_date")
-    table.fill(latest_per_key(read_dataset(spark, data_dir, STORED_INVOICES), STORED_INVOICE_KEY, ["write_seq"]))
+    spec = STORED_INVOICES.without("write_seq").by_date("invoice_date", "invoice_id")
+    table = DatedTable(spark, scratch_folder(spark, "invoices"), spec)
+    table.replace(latest_per_key(read_dataset(spark, data_dir, STORED_INVOICES), STORED_INVOICE_KEY, ["write_seq"]))
     batch = nds_invoices(spark, data_dir).withColumnsRenamed({"date": "invoice_date", "time": "invoice_time"})
-    return maintenance.upsert_by_month(table, batch, STORED_INVOICE_KEY)
+    return maintenance.upsert_by_date(table, batch, STORED_INVOICE_KEY)
+
+
+def merge_invoice_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's invoices after the delivered files have been merged into the months that they touch."""
+    table = DatedTable(spark, scratch_folder(spark, "invoices"), schema.INVOICES)
+    steps = [partial(table.replace, nds_invoices(spark, data_dir)), partial(_delivered_rows, spark, data_dir)]
+    _, arrived = run_together(spark, steps)
+    batch = normalised.invoices(arrived.withColumn("src_seq", F.struct("file_id", "line_no")))
+    merged = maintenance.upsert_by_date(table, batch, normalised.INVOICE_KEY)
+    marked = maintenance.with_touched_months(merged, "date", "invoice_month")
+    return marked.select(*schema.INVOICES.columns, "invoice_month", "outcome", "month_touched")
 
 
 def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +218,26 @@ def update_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's daily branch summary after the delivered files have been merged into it."""
     raw = read_raw_sales(spark, data_dir)
     summary = DailySales(spark, scratch_folder(spark, "daily-sales"))
-    lines = read_dataset(spark, data_dir, SALES_CSV_LINES)
-    _, arrived = run_together(spark, [partial(summary.fill, raw), lambda: Delivery.from_lines(lines).sound_rows()])
-    return summary.update(raw, arrived)
+    steps = [partial(Table.working_copy, schema.RAW_SALES, raw), partial(_delivered_rows, spark, data_dir)]
+    stored, arrived, _ = run_together(spark, [*steps, partial(summary.fill, raw)])
+    return summary.update(stored, arrived)
+
+
+def undo_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, with their invoices' ratings, that a warehouse keeps when its repeated loads are taken out."""
+    warehouse, holidays = _working_warehouse(spark, data_dir), read_holidays(spark, data_dir)
+    rebuild = Rebuild(warehouse, holidays)
+    run_together(spark, [rebuild.write_normalised, rebuild.write_dimensions, rebuild.write_facts])
+    undo.undo_repeated_loads(warehouse, holidays)
+    facts, invoices = warehouse.read([schema.FACT_SALES, schema.INVOICES]).values()
+    ratings = invoices.selectExpr("struct(invoice_id, date AS date_id) AS invoice", "rating AS invoice_rating")
+    keyed = facts.withColumn("invoice", F.struct("invoice_id", "date_id"))
+    rated = left_join_salted(keyed, ratings, "invoice", "sale_id")
+    return rated.select("sale_id", "invoice_id", "date_id", "quantity", "total_amount", "invoice_rating")
+
+
+def _delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Delivery.from_lines(read_dataset(spark, data_dir, SALES_CSV_LINES)).sound_rows()
 
 
 def _members(spark: SparkSession, data_dir: str) -> Members:
