@@ -2,8 +2,8 @@
 
 TITLE = "Harbour reopens after the storm"
 PARAGRAPHS = [
-    "The harbour reopened on Monday after three weeks of repairs to the outer wall, which the storm had breached in two "
-    "places and left unsafe for the larger boats.",
+    "The harbour reopened on Monday after three weeks of repairs to the outer wall, which the storm had breached in "
+    "two places and left unsafe for the larger boats.",
     "Fishing crews were the first to return.",
     "The council expects the ferry to follow by the end of the month, once the landing stage has passed its inspection "
     "and the channel has been dredged to its former depth.",

@@ -69,6 +69,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, f"GNU {name} Public License v{version}") for spdx, name, version in _GNU_LICENSES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx, _, _ in _GNU_LICENSES),
     *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, name, version in _GNU_LICENSES),
-    *((f"CC-{terms}-{version}", f"CC {terms} {version}") for terms, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{terms}-{major}.0", f"CC {terms} {major}.0") for terms, _ in _CREATIVE_COMMONS for major in (3, 4)),
     *((f"CC-{terms}-4.0", f"Creative Commons {name} 4.0") for terms, name in _CREATIVE_COMMONS),
 )

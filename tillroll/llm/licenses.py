@@ -140,7 +140,7 @@ def _with_band_keys(texts: DataFrame, step: int, n_bands: int, settings: ScanSet
 
 
 def _verify(regions: DataFrame, known: DataFrame, settings: ScanSettings) -> DataFrame:
-    """Compare shingles as strings. The fields of ``match`` are in the order that makes the best and first the greatest."""
+    """Compare shingles as strings. Of two matches, the stronger or else the earlier compares as greater."""
     split = regions.withColumn("words", F.split("region", " ")).withColumn("seen", _shingles(F.col("words"), settings))
     compared = split.join(F.broadcast(known.select("template", "license", "wanted")), "template")
     compared = compared.withColumn("shared", F.array_intersect("seen", "wanted"))

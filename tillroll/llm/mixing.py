@@ -58,7 +58,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max
 
 
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row per measured row and budget, with its source's size and target, its ``copies`` and the words ``taken``."""
+    """One row per measured row and budget: its source's size and target, its ``copies`` and the words ``taken``."""
     planned = left_join_lookup(sizes.withColumn("origin", _origin()), plan, "origin", "draw")
     taken = [(F.col("size") * _copies()).alias("taken"), _copies().alias("copies")]
     return planned.select("doc_id", "size", "source_size", "target", *taken, "source", "budget")

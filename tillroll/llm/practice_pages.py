@@ -103,7 +103,8 @@ class _PageMaker:
         return self._part("social", self._one_of("", self._caption("social") + " ") + self._links(self._one_of(2, 9)))
 
     def _header(self) -> str:
-        logo = self._element(self._one_of("h1", "div", "div"), self._one_of("{}", "<a>{}</a>").format(self._words(1, 4)))
+        site_name = self._one_of("{}", "<a>{}</a>").format(self._words(1, 4))
+        logo = self._element(self._one_of("h1", "div", "div"), site_name)
         extras = self._some(lambda: f"<p>{self._words(3, 20)}</p>", self._menu, self._form, chance=0.4)
         return self._part("header", logo + extras)
 
