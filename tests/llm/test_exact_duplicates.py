@@ -26,7 +26,8 @@ def test_texts_that_differ_at_any_byte_are_told_apart(spark, first_digit_bytes,
 
 
 def test_only_runs_of_ascii_white_space_are_evened(spark):
-    texts = {None: "", " a\t\r\n b\x0b": " a b ", "a  b\x0cc": "a b c", "a\u00a0b\x1f": "a\u00a0b\x1f", " " * 10**6: " "}
+    texts = {None: "", " a\t\r\n b\x0b": " a b ", "a  b\x0cc": "a b c", "a\u00a0b\x1f": "a\u00a0b\x1f"}
+    texts[" " * 1_000_000] = " "
     evened = documents(spark, enumerate(texts)).select(even_spaces("text")).collect()
     assert [text for (text,) in evened] == list(texts.values())
 
