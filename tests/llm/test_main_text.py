@@ -11,7 +11,7 @@ from tests.llm.layouts import BODY, LAYOUTS, LINKS, PARAGRAPHS, TITLE
 from tests.llm.samples import LONG_TEXT, with_clashing_columns
 from tests.support import frame, plan_of
 from tillroll.llm.boosting import fit_trees
-from tillroll.llm.dom import KIND, parse_pages
+from tillroll.llm.dom import parse_pages
 from tillroll.llm.main_text import decode, default_extractor, extract_main_texts, fit_extractor, with_main_text
 from tillroll.llm.node_features import sum_over_subtree
 from tillroll.llm.practice_pages import practice_pages
@@ -45,13 +45,9 @@ def test_trees_learn_an_interaction():
 
 def test_decoding_finds_the_best_consistent_choice():
     forest = parse_pages(["<div><p>aaa</p><p>b<br>cc</p></div><div></div>dddd"])
-    nodes, weights = np.arange(len(forest.parent)), sum_over_subtree(forest, forest.chars)
-
-    def is_consistent(kept: np.ndarray) -> bool:
-        has_kept_child = np.isin(nodes, forest.parent[kept & (nodes > 0)])
-        return (has_kept_child == kept)[forest.kind != KIND["text"]].all()
-
-    choices = [kept for kept in map(np.array, product([False, True], repeat=len(nodes))) if is_consistent(kept)]
+    weights = sum_over_subtree(forest, forest.chars)
+    all_choices = map(np.array, product([False, True], repeat=len(weights)))
+    choices = [kept for kept in all_choices if kept[forest.parent[kept]].all()]
     for log_odds in np.random.default_rng(1).normal(0, 1, (200, len(nodes))):
         best = max(choices, key=lambda kept, gains=log_odds * weights: gains[kept].sum())
         assert decode(forest, log_odds).tolist() == best.tolist()
@@ -62,6 +58,12 @@ def test_hand_written_layouts(layout):
     assert extract_main_texts(default_extractor(), [f"<html><body>{LAYOUTS[layout]}</body></html>"]) == [ARTICLE]
 
 
+def test_short_blocks_tables_and_links_of_an_article_are_kept():
+    inset = "<ul><li>a<li>b</ul><table><tr><th>k<td>v</table><p><a href=x>See the full report</a> here.<h2>Costs</h2>"
+    (text,) = extract_main_texts(default_extractor(), [LAYOUTS["semantic"].replace("<p>Until", f"{inset}<p>Until")])
+    assert text == ARTICLE.replace("Until", "a\nb\nk\nv\nSee the full report here.\nCosts\nUntil")
+
+
 def test_most_held_out_practice_pages_come_out_exactly():
     pages = practice_pages(300, seed=1)
     forests = [parse_pages([page]) for page in pages]
@@ -89,7 +91,7 @@ def test_odd_pages(spark):
     expected = [
         (None, None, ""),
         (1, "", ""),
-        (2, f"<nav><ul>{LINKS}</ul></nav><footer>{TITLE}</footer>", ""),
+        (2, f"<nav><ul>{LINKS}</ul></nav><article></article><footer>{TITLE}</footer>", ""),
         *[(3, LAYOUTS["semantic"], ARTICLE)] * 2,
         (4, f"<article><h1>{TITLE}</h1><p>{LONG_TEXT}", f"{TITLE}\n{LONG_TEXT}"),
         (5, "<div>" * 20_000 + LAYOUTS["semantic"], ARTICLE),

@@ -2,7 +2,7 @@
 
 Boosted trees give each DOM node the log-odds that it holds main text. Taken alone, those verdicts could keep a
 paragraph of a dropped sidebar, or drop the box around a kept article. So they are decoded together, into the best
-choice in which every kept node has a kept parent and every kept block has kept text.
+choice in which every kept node has a kept parent.
 """
 
 from collections.abc import Sequence
@@ -59,21 +59,14 @@ def extract_main_texts(model: BoostedTrees, pages: Sequence[str]) -> list[str]:
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     """The consistent choice of nodes with the highest sum of log-odds, each weighed by the text under its node.
 
-    Going up, a node's gain is its own, plus that of its best child, plus that of any other child that gains at all.
-    Going down, those children are kept if their parent is.
+    Going up, a node's gain is its own plus that of every child that gains at all. Going down, a node that gains is
+    kept if its parent is. So confident paragraphs rescue a doubtful box, and a confident box overrules doubtful ones.
     """
     gains = (log_odds * sum_over_subtree(forest, forest.chars)).tolist()
-    best_child, is_text = [None] * len(gains), (forest.kind == KIND["text"]).tolist()
     for node, parent in reversed(list(enumerate(forest.parent.tolist()))):
-        if not is_text[node]:
-            gains[node] += -np.inf if best_child[node] is None else min(gains[best_child[node]], 0)
-        if parent != node:
-            gains[parent] += max(gains[node], 0)
-            if best_child[parent] is None or gains[node] >= gains[best_child[parent]]:
-                best_child[parent] = node
-    chosen = np.array(gains) > 0
-    chosen[[child for child in best_child if child is not None]] = True
-    return sum_over_ancestors(forest, ~chosen) == 0
+        if parent != node and gains[node] > 0:
+            gains[parent] += gains[node]
+    return sum_over_ancestors(forest, np.array(gains) <= 0) == 0
 
 
 def _fit(pages: Sequence[str]) -> BoostedTrees:

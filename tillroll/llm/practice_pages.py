@@ -25,25 +25,28 @@ class _PageMaker:
         self._random = random.Random(seed)
         self._semantic = self._one_of(0, 0, 0.5, 1, 1)
         self._telling = self._one_of(0, 0.6, 1, 1)
-        self._busy = self._one_of(0.3, 0.6, 1, 1.3)
+        self._busy = self._one_of(0, 0.3, 0.3, 0.6, 0.6, 1, 1, 1.3, 1.3)
 
     def page(self) -> str:
         if self._chance(0.05):
             named = (self._notice, self._advert, self._sidebar, self._footer)
-            parts = [self._menu(), self._some(self._form, chance=0.3), *(make(True) for make in named)]
+            parts = [self._menu(), self._one_of(self._form(), "<article></article>"), *(make(True) for make in named)]
             return self._wrapped("".join(part for part in parts if self._chance(0.7)))
+        if self._chance(0.02):
+            return f'<span {LABEL_ATTRIBUTE}="1">' + self._one_of("{}", "<p>{}</p>").format(self._words(1, 200))
         trailing = self._some(self._social, self._sidebar, self._advert, self._form, chance=0.2)
         story = self._article() + trailing + self._some(self._comments, chance=0.5)
         if self._chance(0.5):
             tag = "main" if self._chance(self._semantic) else "div"
             story = self._element(tag, self._some(self._menu, chance=0.3) + story, self._name("content"))
         columns = [self._some(self._sidebar, chance=0.25), story, self._some(self._sidebar, chance=0.5)]
-        middle = "".join(columns)
-        if self._chance(0.1):
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns if column) + "</tr></table>"
         top = self._some(self._header, self._menu, chance=0.7) + self._some(self._notice, self._advert, chance=0.4)
         bottom = self._some(self._advert, self._form, self._notice, chance=0.2) + self._some(self._footer, chance=1.5)
-        return f"<html><body>{self._wrapped(top + self._wrapped(middle) + bottom)}</body></html>"
+        body = top + self._wrapped("".join(columns)) + bottom
+        if self._chance(0.12):
+            grid = self._one_of("{}<table><tr>{}</table>{}", "<table><tr><td>{}</td><tr>{}<tr><td>{}</table>")
+            body = grid.format(top, "".join(f"<td>{column}</td>" for column in columns if column), bottom)
+        return self._one_of(*["<html><body>{}</body></html>"] * 5, "{}").format(self._wrapped(body))
 
     def _article(self) -> str:
         paragraph = self._one_of(*["<p>{}</p>"] * 7, "<p>{}", "<div>{}</div>", "{}<br><br>")
@@ -67,14 +70,15 @@ class _PageMaker:
         if self._chance(0.35):
             body = self._element("div", body, self._name("content"))
 
-        title = self._one_of(*["<h1>{}</h1>"] * 8, "<h2>{}</h2>", "").format(self._words(1, 16))
+        title = self._one_of(*["<h1>{}</h1>"] * 7, "<h1><a>{}</a></h1>", "<h2>{}</h2>", "").format(self._words(1, 16))
         title += self._some(lambda: self._element(self._one_of("p", "div"), self._words(3, 30)), chance=0.25)
         if "<h1>" in title and self._chance(0.25):
             title = self._element("header" if self._chance(self._semantic) else "div", title, self._name("header"))
         before = self._some(self._intruder, chance=0.1)
         after = self._some(self._intruder, lambda: self._footer(True), self._comments, chance=0.15)
         tag = self._one_of("article", "article", "article", "main") if self._chance(self._semantic) else "div"
-        name = self._name("content")
+        # A span is no block, so it labels an article that has no container of its own.
+        tag, name = ("span", "") if self._chance(0.06) else (tag, self._name("content"))
         if self._chance(0.06):
             name = f' class="post {self._one_of("comments-open", "ad-free", "sidebar-left", "share-ready")}"'
         return self._element(tag, before + title + body + after, f'{name} {LABEL_ATTRIBUTE}="1"')
@@ -86,6 +90,8 @@ class _PageMaker:
             lambda: self._element("h2", self._words(1, 9) if self._chance(0.8) else self._caption("comments", 1)),
             lambda: self._element("ul", self._several(2, 7, lambda: f"<li>{self._prose(1, 25)}</li>")),
             lambda: self._element("blockquote", self._one_of("{}", "<p>{}</p>").format(self._words(5, 60))),
+            lambda: f"<p><a>{self._words(2, 20)}</a> {self._words(1, 6)}</p>",
+            lambda: "<p>" + self._several(2, 5, lambda: f"{self._words(1, 5)} <a>{self._words(2, 8)}</a> ") + ".</p>",
             lambda: self._element("pre", self._words(3, 50)),
             lambda: f"<figure><img><figcaption>{self._words(3, 20)}</figcaption></figure>",
             lambda: self._element("table", self._several(2, 4, lambda: "<tr>" + f"<td>{self._words(1, 6)}" * 3)),
