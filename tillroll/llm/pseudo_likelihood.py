@@ -134,8 +134,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]):
 
 
 def _vocabulary(token_counts: DataFrame, n_frequent: int) -> Vocabulary:
-    # Cutting by a count first spares the sort the long tail. The distinct counts are few: n of them take n²/2 tokens.
-    by_count = sorted(token_counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    # A histogram of a few hundred steps finds the count at which to cut, so the long tail is never sorted.
+    steps = token_counts.groupBy(F.floor(16 * F.log2("count")).alias("step")).agg(F.min("count"), F.count("*"))
+    by_count = sorted(steps.drop("step").collect(), reverse=True)
     at_least = np.cumsum([n_tokens for _, n_tokens in by_count])
     lowest = min((count for (count, _), n_tokens in zip(by_count, at_least) if n_tokens <= n_frequent), default=None)
     top = token_counts.where(F.col("count") >= F.lit(lowest)).toArrow()
