@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import as_literal_pattern, as_uri, make_empty_file, names_in
-from tillroll.sources.listing import LATE, Piece, list_pieces
+from tillroll.sources.listing import GONE, LATE, Piece, list_pieces
 from tillroll.sources.progress import Progress
 from tillroll.streaming.runner import file_stream
 
@@ -27,15 +27,16 @@ def pieces_of_batch(inbox: str, arrivals: DataFrame, progress: Progress) -> list
     """All pieces of the files that a batch names, less the files of earlier batches. A repeat gets the same pieces.
 
     Spark never names an empty or hidden file, so those go to the first batch that finds them. A piece that turns up
-    after its file was taken counts as a faulty file of its own.
+    after its file was taken counts as a faulty file of its own, and so does a file that is named but no longer there.
     """
     if (recorded := progress.recall(_PIECES)) is not None:
         return [Piece(*row) for row in recorded.collect()]
     # No more than the listing that Spark itself holds for the batch.
     named = {row.path for row in arrivals.collect()}
-    files, pieces = defaultdict(list), []
-    for piece in list_pieces(progress.spark, inbox):
+    listed, files = list_pieces(progress.spark, inbox), defaultdict(list)
+    for piece in listed:
         files[piece.file_id].append(piece)
+    pieces = [Piece(as_uri(progress.spark, path), path, 0, GONE) for path in named - {piece.path for piece in listed}]
     for file_id, some in files.items():
         if some[0].path in named and file_id == as_uri(progress.spark, some[0].path):
             pieces += some
