@@ -50,7 +50,7 @@ class Summaries:
         narrow = sales.select("invoice_id", *keys, *_AVERAGED, "gross_income")
         dealt = HotKeys.find(narrow, ["invoice_id"], rows_per_salt).deal(narrow, F.struct("*", F.spark_partition_id()))
         share = ["invoice_id", SALT, SALTS]
-        invoices = dealt.repartition(*share).withColumns(values).groupBy(*share, *keys).agg(*sums())
+        invoices = dealt.repartition("invoice_id", SALT).withColumns(values).groupBy(*share, *keys).agg(*sums())
         regrouped = invoices.select(*share, *values, F.inline(F.array(*map(group_in, range(len(groupings))))))
         per_group = regrouped.groupBy(*share, "grouping", *keys).agg(*sums())
 
