@@ -23,6 +23,7 @@ N_BUCKETS = 1 << _BUCKET_BITS
 REGISTER = np.dtype("<u2")
 MANTISSA_BITS = 10
 BORROWED = 1 << 15
+PARITY_BITS = 1 << 13
 _MAX_ZEROS = 30
 # A pair at the threshold falls this many standard errors short about three times in a million.
 _STANDARD_ERRORS = 4.5
@@ -105,6 +106,15 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return estimate >= threshold - _STANDARD_ERRORS * error - 1 / n_sampled
 
 
+def parity_bitmap(hashes: np.ndarray) -> bytes:
+    """One bit per slot of a hash table: whether an odd number of a set's shingles fall there.
+
+    Common shingles cancel out, so two sets differ in at least as many shingles as their bitmaps do in bits.
+    (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020.)
+    """
+    return np.packbits(np.bincount((hashes % PARITY_BITS).astype(np.intp), minlength=PARITY_BITS) & 1).tobytes()
+
+
 @cache
 def _donor_orders() -> np.ndarray:
     """Row ``k`` holds the ``k``-th bucket that each bucket asks."""

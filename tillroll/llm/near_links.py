@@ -4,7 +4,9 @@ A *node* is a distinct shingle set, and a *bucket* the nodes whose sketches agre
 member of a bucket is tried against the bucket's leader, which joins most of a group of copies with linear work. The
 pairs that this leaves open are those of a bucket whose members are still in different components. Nodes that share
 too few shingles with other components are ruled out exactly; the remaining sketches are compared in tiles of bounded
-size. Any pair passes the sketch estimate before texts are fetched, and only full sets decide a link.
+size. There an exact bound from parity bitmaps also stops the pairs just short of the threshold, which a group of
+edited copies has in square numbers and an estimate cannot tell from links. Any pair passes the sketch estimate before
+texts are fetched, and only full sets decide a link.
 """
 
 import math
@@ -17,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.hyperminhash import N_BUCKETS, REGISTER, may_reach, registers_of, shingle_sets
+from tillroll.llm.hyperminhash import N_BUCKETS, REGISTER, may_reach, parity_bitmap, registers_of, shingle_sets
+from tillroll.llm.spans import utf8_bytes
 from tillroll.llm.tasks import SLICE_BYTES, TEXTS_PER_SALT, map_batches, slices, store, with_text_columns
 from tillroll.operators.joins import SALT, SALTS, HotKeys, left_join_salted
 
@@ -48,6 +51,10 @@ class Similarity:
     def threshold(self) -> float:
         return self.min_percent / 100
 
+    def is_reached(self, overlap, size, other_size):
+        """Whether sets of these sizes and this intersection are linked. Takes numbers, arrays or columns."""
+        return 100 * overlap >= self.min_percent * (size + other_size - overlap)
+
     @property
     def n_bands(self) -> int:
         return N_BUCKETS // self.band_rows
@@ -65,7 +72,8 @@ def bucket_members(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     Each share of a hot bucket has its own leader.
     """
     # The nearest that another set can come is to have one shingle more.
-    linkable = nodes.where(100 * F.col("n_shingles") >= similarity.min_percent * (F.col("n_shingles") + 1))
+    n_shingles = F.col("n_shingles")
+    linkable = nodes.where(similarity.is_reached(n_shingles, n_shingles, n_shingles + 1))
     bands = linkable.select("node", "registers", F.explode(F.lit(list(range(similarity.n_bands)))).alias("band"))
     width = similarity.band_rows * REGISTER.itemsize
     digest = F.shiftrightunsigned(F.xxhash64(F.substring("registers", F.col("band") * width + 1, width)), 9)
@@ -91,15 +99,16 @@ def leader_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 
 def open_pairs(members: DataFrame, hot: HotKeys, texts: DataFrame, roots: DataFrame, similarity: Similarity):
-    """Every pair that shares a bucket, is not yet joined by ``roots``, and passes the bound and the estimate."""
+    """Every pair that shares a bucket, is not yet joined by ``roots``, and passes the bounds and the estimate."""
     placed = members.where("several_pairs").join(roots.hint("merge"), "node", "left")
     placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
     divided = placed.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("divided")).where("divided")
     suspects = store(hot.left_join(placed, divided, "node").where("divided").drop("divided"), "suspects")
 
     hopeful = _with_outside_overlap(texts.join(suspects.select("node", "root").distinct(), "node"), similarity)
-    contenders = suspects.join(hopeful, "node").join(texts.select("node", "registers").hint("merge"), "node")
-    tiles = _tiles(store(contenders, "contenders"), hot, similarity.tile_size).groupBy("bucket", "low", "high")
+    hopeful = store(hopeful, "contenders").hint("merge")
+    tiled = _tiles(suspects.join(hopeful, "node", "left_semi"), hot, similarity.tile_size)
+    tiles = tiled.join(hopeful, "node").groupBy("bucket", "low", "high")
     return store(tiles.applyInArrow(lambda tile: _compare_tile(tile, similarity), _PAIRS), "open-pairs")
 
 
@@ -125,14 +134,16 @@ def _with_outside_overlap(texts: DataFrame, similarity: Similarity) -> DataFrame
 
     def listed_shingles(some: pa.Array) -> list[pa.Array]:
         hashes, offsets = shingle_sets(some, similarity.shingle_words)
-        return [pa.ListArray.from_arrays(offsets, hashes.view(np.int64))]
+        parities = pa.array(map(parity_bitmap, np.split(hashes, offsets[1:-1])), pa.binary())
+        return [pa.ListArray.from_arrays(offsets, hashes.view(np.int64)), parities]
 
-    listed = with_text_columns(texts.drop("registers"), listed_shingles, "shingles array<bigint>").drop("text")
-    shingles = store(listed, "shingles").select("node", "root", "n_shingles", F.explode("shingles").alias("shingle"))
+    listed = with_text_columns(texts, listed_shingles, "shingles array<bigint>, parity binary")
+    listed = store(listed.drop("text"), "shingles")
+    shingles = listed.select("node", "root", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("common")).where("common")
     counted = left_join_salted(shingles.drop("root"), common, "shingle", "node").where("common")
-    counted = counted.groupBy("node", "n_shingles").agg(F.count("*").alias("shared"))
-    return counted.where(100 * F.col("shared") >= similarity.min_percent * F.col("n_shingles"))
+    counted = counted.groupBy("node").agg(F.count("*").alias("shared")).join(listed.drop("root", "shingles"), "node")
+    return counted.where(similarity.is_reached(F.col("shared"), F.col("shared"), F.col("n_shingles")))
 
 
 def _tiles(contenders: DataFrame, hot: HotKeys, tile_size: int) -> DataFrame:
@@ -156,17 +167,19 @@ def _promising_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]):
         size, other_size = batch["n_shingles"].to_numpy(), batch["other_shingles"].to_numpy()
         sketches = registers_of(batch["registers"]), registers_of(batch["other_registers"])
         chosen = np.flatnonzero(may_reach(*sketches, size, other_size, similarity.threshold))
-        yield batch["node"].take(chosen), batch["other"].take(chosen), np.zeros_like(chosen), (size + other_size)[chosen]
+        node, other = batch["node"].take(chosen), batch["other"].take(chosen)
+        yield node, other, np.zeros_like(chosen), (size + other_size)[chosen]
 
 
 def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     node, root, size, shared = (tile[name].to_numpy() for name in ("node", "root", "n_shingles", "shared"))
     bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
     block, registers = tile["block"].to_numpy(), registers_of(tile["registers"].combine_chunks())
+    parity = utf8_bytes(tile["parity"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
     rows, columns = np.flatnonzero(block == high)[:, None], np.flatnonzero(block == low)
 
-    overlap, percent = np.minimum(shared[rows], shared[columns]), similarity.min_percent
-    possible = (root[rows] != root[columns]) & (100 * overlap >= percent * (size[rows] + size[columns] - overlap))
+    most_shared = np.minimum(shared[rows], shared[columns])
+    possible = (root[rows] != root[columns]) & similarity.is_reached(most_shared, size[rows], size[columns])
     in_rows, in_columns = np.nonzero(np.tril(possible) if low == high else possible)
     a, b = rows[in_rows, 0], columns[in_columns]
 
@@ -177,7 +190,9 @@ def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         # A pair that shares several bands is left to the bucket of the first.
         some = some[equal.all(axis=2).argmax(axis=1) == bucket % N_BUCKETS]
         x, y = a[some], b[some]
-        chosen[some] = may_reach(registers[x], registers[y], size[x], size[y], similarity.threshold)
+        most_shared = (size[x] + size[y] - np.bitwise_count(parity[x] ^ parity[y]).sum(axis=1, dtype=np.int64)) // 2
+        promising = may_reach(registers[x], registers[y], size[x], size[y], similarity.threshold)
+        chosen[some] = promising & similarity.is_reached(most_shared, size[x], size[y])
     a, b = a[chosen], b[chosen]
     return pa.table({"node": node[a], "other": node[b], "lot": np.full(len(a), low), "n_shingles": size[a] + size[b]})
 
@@ -201,7 +216,7 @@ def _verify_cell(pairs: pa.Table, texts: pa.Table, similarity: Similarity) -> pa
         if root_of(node) != root_of(other):
             a, b = sets[node], sets[other]
             overlap = np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b)
-            if 100 * overlap >= similarity.min_percent * (len(a) + len(b) - overlap):
+            if similarity.is_reached(overlap, len(a), len(b)):
                 parents[root_of(node)] = root_of(other)
                 links.append(place)
     return pairs.select(["node", "other"]).take(np.array(links, np.int64))
