@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that a result which depends on the time zone is noticed.
         "spark.sql.session.timeZone": "Pacific/Apia",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }

@@ -54,7 +54,9 @@ def with_period(rows: DataFrame, spec: TableSpec, by_day: Collection[int]) -> Da
 
 
 def storage_order(spec: TableSpec) -> list[Column]:
-    return [F.col(PERIOD), typed_date(spec), *map(F.asc_nulls_last, spec.stored_by[1:])]
+    """The order of rows that have a ``PERIOD``. Readable date texts sort as their dates do, so none is parsed again."""
+    date = F.when(F.col(PERIOD) != 0, F.col(spec.stored_by[0]))
+    return [F.col(PERIOD), date, *map(F.asc_nulls_last, spec.stored_by[1:])]
 
 
 def laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
