@@ -96,10 +96,10 @@ def segment_boxes(sales: DataFrame) -> DataFrame:
 def overview(sales: Sales) -> DataFrame:
     """The main measures for every group of seven reports. Give it summaries, or it reads the sales seven times."""
     measures = ("total_sales", "transactions", "quantity", "avg_rating")
-    reports = {
-        name: summarise(sales, keys, *measures).selectExpr(f"{label} AS label", f"{sub_label} AS sub_label", *measures)
-        for name, (keys, label, sub_label) in OVERVIEW.items()
-    }
+    reports = {}
+    for name, (keys, label, sub_label) in OVERVIEW.items():
+        groups = summarise(sales, keys, "n_lines", *measures).where("n_lines > 0")
+        reports[name] = groups.selectExpr(f"{label} AS label", f"{sub_label} AS sub_label", *measures)
     return union_labelled(reports, "report")
 
 
