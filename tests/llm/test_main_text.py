@@ -47,8 +47,8 @@ def test_decoding_finds_the_best_consistent_choice():
     forest = parse_pages(["<div><p>aaa</p><p>b<br>cc</p></div><div></div>dddd"])
     weights = sum_over_subtree(forest, forest.chars)
     all_choices = map(np.array, product([False, True], repeat=len(weights)))
-    choices = [kept for kept in all_choices if kept[forest.parent[kept]].all()]
-    for log_odds in np.random.default_rng(1).normal(0, 1, (200, len(nodes))):
+    choices = [kept for kept in all_choices if kept[forest.parent[kept]].all() and weights[kept].all()]
+    for log_odds in np.random.default_rng(1).normal(0, 1, (200, len(weights))):
         best = max(choices, key=lambda kept, gains=log_odds * weights: gains[kept].sum())
         assert decode(forest, log_odds).tolist() == best.tolist()
 
