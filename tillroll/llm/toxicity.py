@@ -5,6 +5,7 @@ bounded size to the fit. Scoring is one pass without a shuffle. No word list is
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tillroll.llm.spans import folded_chars, hash_spans, owners, runs
-from tillroll.llm.tasks import store, text_or_empty, with_text_columns
+from tillroll.llm.tasks import map_texts, store, text_or_empty, with_text_columns
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +73,8 @@ def fit_toxicity(
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    examples = with_text_columns(texts, _listed_features, "entries array<struct<feature: bigint, value: float>>")
-    examples = store(examples.drop("text"), "toxicity-examples")
+    listed = f"doc_id {texts.dtypes[0][1]}, grade int, entries array<struct<feature: bigint, value: float>>"
+    examples = store(map_texts(texts, _list_features, listed, ["doc_id", "grade"]), "toxicity-examples")
 
     known = examples.select("doc_id", "grade").toArrow().sort_by("doc_id")
     grades = known["grade"].to_numpy()
@@ -130,13 +131,16 @@ def _matrix(text: np.ndarray, column: np.ndarray, n_words: np.ndarray, n_columns
     return SparseRows(rows, columns, np.sqrt(counts) * damping[rows], (len(n_words), n_columns))
 
 
-def _listed_features(texts: pa.Array) -> list[pa.Array]:
-    text, feature, n_words = _occurrences(texts)
-    column, distinct = pd.factorize(feature)
-    matrix = _matrix(text, column, n_words, len(distinct))
-    fields = [distinct[matrix.columns], matrix.values.astype(np.float32)]
-    offsets = np.searchsorted(matrix.rows, np.arange(len(texts) + 1))
-    return [pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["feature", "value"]))]
+def _list_features(batches: Iterator[pa.RecordBatch]):
+    """Features take more room than their texts, so they leave the task slice by slice."""
+    for batch in batches:
+        text, feature, n_words = _occurrences(batch["text"])
+        column, distinct = pd.factorize(feature)
+        matrix = _matrix(text, column, n_words, len(distinct))
+        fields = [distinct[matrix.columns], matrix.values.astype(np.float32)]
+        entries = pa.StructArray.from_arrays(fields, ["feature", "value"])
+        offsets = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
+        yield batch["doc_id"], batch["grade"], pa.ListArray.from_arrays(offsets, entries)
 
 
 def _screened_entries(examples: DataFrame, mean_grade: float, max_features: int, max_entries: int) -> pa.Table:
