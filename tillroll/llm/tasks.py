@@ -19,6 +19,7 @@ from tillroll.sources.scratch import materialise, runs_in_one_process
 SLICE_BYTES = 1 << 20
 # Rows that carry whole texts are wide, so a key counts as hot much sooner than with narrow rows.
 TEXTS_PER_SALT = 1_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: str) -> Column:
@@ -37,7 +38,7 @@ def with_text_columns(
 
     Only the texts travel to Python, never null and always whole. Nothing is shuffled.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
@@ -72,7 +73,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns in the order of ``schema``."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     names = StructType.fromDDL(schema).names
     return rows.mapInArrow(lambda batches: (pa.record_batch(list(made), names) for made in compute(batches)), schema)
 
@@ -91,8 +92,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialise(rows, label)
 
 
-def expose_package(spark: SparkSession) -> None:
-    """In local mode, let Python workers import this package from where it lies. A cluster uses ``--py-files``."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make Arrow batches small unless the session sizes them itself, as each is held several times outside the heap.
+
+    In local mode, also let Python workers import this package from where it lies. A cluster uses ``--py-files``.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
     root = str(Path(__file__).parents[2])
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
