@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,11 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns, words
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 from tillroll.llm import near_duplicates
 from tillroll.llm.components import connected_components
 from tillroll.llm.hyperminhash import estimate_jaccard, may_reach, shingle_sets, sketch
-from tillroll.llm.near_duplicates import find_near_duplicates
+from tillroll.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tillroll.llm.near_links import Similarity
 
 
@@ -119,6 +120,12 @@ def test_odd_rows(spark):
     )
 
 
+def test_kept_documents_pass_through_one_shuffle(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1)), (1, prose(1)), (2, prose(1)), (3, prose(3))]))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:document|first)#", plan_of(kept))) == 1
+    assert_same_rows(kept, [(1, prose(1)), (3, prose(3))])
+
+
 def test_settings_that_would_miss_links_are_refused():
     assert Similarity().miss_probability < 1.1e-6
     with pytest.raises(ValueError, match="band_rows"):

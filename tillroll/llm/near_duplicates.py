@@ -33,12 +33,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept rows with all their columns unchanged. Rows that repeat both id and text stay at most once."""
     kept = _judge_rows(docs, similarity).where("kept").select("key")
-    rows = docs.select(_key(), F.struct("*").alias("document")).dropDuplicates(["key"])
+    rows = docs.select(_key(docs), F.struct("*").alias("document")).dropDuplicates(["key"])
     return rows.join(kept.hint("merge"), "key", "left_semi").select("document.*")
 
 
 def _judge_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    keyed = docs.select(_key(), text_or_empty("text").alias("text"))
+    keyed = docs.select(_key(docs), text_or_empty("text").alias("text"))
     columns = "n_shingles bigint, fingerprint binary, registers binary"
     sketched = with_text_columns(keyed, partial(_sketch_texts, similarity.shingle_words), columns).drop("text")
     rows = store(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
@@ -70,9 +70,13 @@ def _roots(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     return roots.hint("merge")
 
 
-def _key() -> Column:
-    """What finds a row's text again, even where ids are null or repeat."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+def _key(docs: DataFrame) -> Column:
+    """What finds a row's text again, even where ids are null or repeat.
+
+    Its fields are nullable like those of a stored key. Otherwise a join would cast it and shuffle all texts again.
+    """
+    stored_type = f"struct<doc_id: {docs.select('doc_id').dtypes[0][1]}, text_hash: bigint>"
+    return F.struct("doc_id", F.xxhash64("text")).cast(stored_type).alias("key")
 
 
 def _sketch_texts(shingle_words: int, texts: pa.Array) -> list:
