@@ -75,11 +75,14 @@ def test_the_correction_cancels_the_accidental_matches_of_unrelated_sets():
     assert not may_reach(registers[a], registers[b], sizes[a], sizes[b], 0.75).any()
 
 
-def test_components_of_a_chain_and_of_a_hub_with_a_high_id(spark):
+@pytest.mark.parametrize("edges_per_salt", [50_000, 50])
+def test_components_of_a_chain_and_of_hubs_also_when_those_are_split(spark, edges_per_salt):
     chain = random.Random(1).sample(range(20), 20)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (999, 100), (50, 50), (51, None)]
-    roots = connected_components(frame(spark, "node bigint, other bigint", links))
-    assert_same_rows(roots, [(node, 0) for node in range(1, 20)] + [(node, 100) for node in [*range(101, 400), 999]])
+    high_hub, middle_hub = [(999, leaf) for leaf in range(100, 400)], [(leaf, 1200) for leaf in range(1000, 1400)]
+    links = [*zip(chain, chain[1:]), *high_hub, *middle_hub, (999, 100), (50, 50), (51, None)]
+    roots = connected_components(frame(spark, "node bigint, other bigint", links), edges_per_salt)
+    members = {0: range(1, 20), 100: [*range(101, 400), 999], 1000: range(1001, 1400)}
+    assert_same_rows(roots, [(node, root) for root, nodes in members.items() for node in nodes])
 
 
 @pytest.mark.parametrize("tile_size", [1000, 12])

@@ -1,43 +1,54 @@
-"""Connected components by alternating small-star and large-star steps, as aggregates and salted joins.
+"""Connected components by alternating large-star and small-star steps: one salted join and one aggregate a round.
 
 (Kiveris and others, "Connected components in MapReduce and beyond", 2014.) The number of edges never grows, the
 number of rounds grows with the logarithm of the longest chain, and each round is stored.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tasks import store
-from tillroll.operators.joins import left_join_salted
+from tillroll.operators.joins import ROWS_PER_SALT, SALT, HotKeys
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """For links (node, other), one row (node, root) per linked node that is not ``root``, the least of its component.
 
-    Links may repeat and point either way. A link to itself or to null links nothing.
+    Links may repeat and point either way. A link to itself or to null links nothing. The edges of a hub are split
+    into shares of about ``edges_per_salt``, which never affects the result.
     """
     downwards = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
     edges = store(downwards.where("node != root").distinct(), "links")
     while not _only_stars(edges):
-        edges = store(_large_star(_small_star(edges)).distinct(), "links")
+        # A large star gives no node more lower neighbours than it had, so one sample finds the hubs of both steps.
+        hubs = HotKeys.find(_ends(edges), ["end"], edges_per_salt)
+        edges = store(_small_star(_large_star(edges, hubs), hubs).distinct(), "links")
     return edges
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node's lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return left_join_salted(edges, lowest, "node", "root").select(moved.alias("node"), F.col("lowest").alias("root"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return left_join_salted(edges, lowest, "root", "node").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = replace(hubs, keys=["root"]).left_join(edges, lowest, "node")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Link each node's lower neighbours to the lowest of them. A hub keeps one edge per share for the next round."""
+    shares = replace(hubs, keys=["node"]).deal(edges, "root").groupBy("node", SALT)
+    lower = shares.agg(F.min("root").alias("lowest"), F.collect_set("root").alias("roots"))
+    listed = lower.select("node", "lowest", F.explode("roots").alias("root"))
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return listed.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_higher", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_higher").alias("has_lower"), F.count("*").alias("degree"))
+    degrees = _ends(edges).groupBy("end").agg(F.max("is_higher").alias("has_lower"), F.count("*").alias("degree"))
     return degrees.where("has_lower = 1 AND degree > 1").count() == 0
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.posexplode(F.array("root", "node")).alias("is_higher", "end"))

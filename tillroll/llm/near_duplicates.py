@@ -17,7 +17,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.hyperminhash import shingle_sets, sketch
 from tillroll.llm.near_links import Similarity, bucket_members, leader_pairs, open_pairs, verified_links
 from tillroll.llm.tasks import TEXTS_PER_SALT, store, text_or_empty, with_text_columns
-from tillroll.operators.joins import left_join_salted
+from tillroll.operators.joins import HotKeys, left_join_salted
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -48,10 +48,12 @@ def _judge_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = rows.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
     nodes = store(nodes, "shingle-sets")
 
-    rooted = nodes.select("fingerprint", "node", "rank").join(_roots(nodes, keyed, similarity), "node", "left")
+    roots = _roots(nodes, keyed, similarity)
+    rooted = nodes.select("fingerprint", "node", "rank").join(roots.hint("merge"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     keepers = rooted.groupBy("root").agg(F.min("rank").alias("keeper"))
-    by_set = left_join_salted(rooted, keepers, "root", "node", TEXTS_PER_SALT).select("fingerprint", "keeper")
+    large_groups = HotKeys.find(roots, ["root"], TEXTS_PER_SALT)
+    by_set = large_groups.left_join(rooted, keepers, "node").select("fingerprint", "keeper")
     keeper = F.coalesce("keeper", "rank")
     return left_join_salted(rows, by_set, "fingerprint", "node", TEXTS_PER_SALT).select(
         "key", "n_shingles", keeper["doc_id"].alias("component_id"), (keeper["node"] == F.col("node")).alias("kept")
@@ -67,7 +69,7 @@ def _roots(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFr
     roots = connected_components(verified_links(leader_pairs(members, texts, similarity), texts, similarity))
     if not (remaining := open_pairs(members, hot, texts, roots, similarity)).isEmpty():
         roots = connected_components(verified_links(remaining, texts, similarity).union(roots))
-    return roots.hint("merge")
+    return roots
 
 
 def _key(docs: DataFrame) -> Column:

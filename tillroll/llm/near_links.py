@@ -91,10 +91,10 @@ def bucket_members(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 def leader_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a member and its leader that pass the estimate. ``texts`` has the sketches of all members."""
-    pairs = members.where("node != leader").select("node", F.col("leader").alias("other")).distinct()
+    pairs = members.where("node != leader").select("node", F.col("leader").alias("other"))
     sketches = texts.select("node", "n_shingles", "registers")
     of_leaders = sketches.toDF("other", "other_shingles", "other_registers")
-    sketched = left_join_salted(pairs, of_leaders, "other", "node", TEXTS_PER_SALT).join(sketches.hint("merge"), "node")
+    sketched = _fetch_once(pairs, of_leaders, "other", "node").join(sketches.hint("merge"), "node")
     return store(map_batches(sketched, partial(_promising_pairs, similarity), _PAIRS), "leader-pairs")
 
 
@@ -120,12 +120,17 @@ def verified_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -
     n_shingles = pairs.agg(F.sum("n_shingles")).first()[0] or 0
     n_cells = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_shingles / _SHINGLES_PER_CELL))
     cell = F.pmod(F.xxhash64("node", "lot"), F.lit(n_cells))
-    needed = pairs.select(cell.alias("cell"), F.explode(F.array("node", "other")).alias("node")).distinct()
-    fetched = left_join_salted(needed, texts.select("node", "text"), "node", "cell", TEXTS_PER_SALT)
+    needed = pairs.select(cell.alias("cell"), F.explode(F.array("node", "other")).alias("node"))
+    fetched = _fetch_once(needed, texts.select("node", "text"), "node", "cell")
     cells = pairs.select(cell.alias("cell"), "node", "other").groupBy("cell").cogroup(fetched.groupBy("cell"))
     return cells.applyInArrow(lambda some, known: _verify_cell(some, known, similarity), "node bigint, other bigint")
 
 
+def _fetch_once(requests: DataFrame, lookup: DataFrame, key: str, requester: str) -> DataFrame:
+    """Join each distinct request to its row. Hot keys are sampled before repeats go, so that shuffle runs only once."""
+    return HotKeys.find(requests, [key], TEXTS_PER_SALT).left_join(requests.distinct(), lookup, requester)
+
+
 def _with_outside_overlap(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that have enough ``shared`` shingles, ones that another component has too, for a link to one.
 
