@@ -95,3 +95,12 @@ def test_odd_rows_stay_and_no_text_is_shuffled(spark, benchmark):
     assert_columns_unchanged(clean, docs)
     assert find_benchmark_passages(docs, benchmark).where("contaminated").count() == 2
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_an_alignment_is_given_up_only_beyond_its_allowed_edits():
+    pattern = ITEMS[0][:80]
+    texts = [f"---{'#' * 8}{pattern[8:]}", *["#"] * 3]
+    patterns = np.stack([code_points(pattern)] * 4, axis=1)
+    windows = np.stack([code_points(text.ljust(112, "#")) for text in texts], axis=1)
+    edits, _, stop = qgram_filter.align_in_bands(patterns, np.full(4, 80), windows, np.full(4, 8))
+    assert edits.tolist() == [8, 81, 81, 81] and stop[0] == 83

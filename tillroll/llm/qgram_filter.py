@@ -17,6 +17,7 @@ from tillroll.llm.spans import ODD_MULTIPLIER, eight_bytes_at, offsets_of, range
 MAX_Q = 8
 _HITS_AT_ONCE = 1 << 17
 _ALIGNMENTS_AT_ONCE = 1024
+_ROWS_BETWEEN_CUTOFFS = 8
 _POSITION_BITS = 28
 
 
@@ -141,32 +142,46 @@ class QGramIndex:
         return np.stack([text, segment, (band << bits) - lift + self._start[segment]])[:, dense]
 
     def _verify(self, regions: np.ndarray, chars: np.ndarray, offsets: np.ndarray):
-        for first in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
-            text, segment, base = regions[:, first : first + _ALIGNMENTS_AT_ONCE]
+        for text, segment, base in np.array_split(regions, max(regions.shape[1] // _ALIGNMENTS_AT_ONCE, 1), axis=1):
             low, high, lengths = offsets[text], offsets[text + 1], self._length[segment]
             at = base + np.arange(lengths.max() + (1 << self._band_bits))[:, None]
             windows = chars.take(at, mode="clip") * ((low <= at) & (at < high))
             patterns = self._chars.take(self._start[segment] + np.arange(lengths.max())[:, None], mode="clip")
-            edits, start, stop = align_in_bands(patterns, lengths, windows)
+            edits, start, stop = align_in_bands(patterns, lengths, windows, self._max_edits[segment])
             found = np.stack([text, self._item[segment], *np.clip([base + start, base + stop], low, high), edits])
             yield from map(tuple, found[:, edits <= self._max_edits[segment]].T.tolist())
 
 
-def align_in_bands(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+def align_in_bands(
+    patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray, max_edits: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The fewest edits that turn each pattern into a part of its window, and that part's start and stop.
 
     Patterns and windows are columns. The band has as many diagonals as the windows have more rows than the
     patterns. A cell holds ``edits * width + start``, so the start of the best path comes along with its cost.
+    Costs never fall along a path, so a pattern is given up once all its cells exceed its ``max_edits``. It is then
+    reported with more edits than it has characters.
     """
     width, n_patterns = len(windows) - len(patterns), patterns.shape[1]
-    edit, diagonals = np.int32(width), np.arange(width, dtype=np.int32)[:, None]
-    cells = np.repeat(diagonals, n_patterns, axis=1)
-    last_row = np.empty_like(cells)
-    for row, pattern_chars in enumerate(patterns):
-        below = cells + edit * (windows[row : row + width] != pattern_chars)
+    given_up = (len(patterns) + 1) * width
+    diagonals = np.arange(width, dtype=np.min_scalar_type(given_up + width * width))[:, None]
+    edit, cells = diagonals.dtype.type(width), np.repeat(diagonals, n_patterns, axis=1)
+    last_row, active = np.full_like(cells, given_up), np.arange(n_patterns)
+    for n_aligned in range(1, len(patterns) + 1):
+        below = cells + edit * (windows[:width] != patterns[0])
         np.minimum(below[:-1], cells[1:] + edit, out=below[:-1])
-        cells = np.minimum.accumulate(below - edit * diagonals, axis=0) + edit * diagonals
-        ended = np.flatnonzero(lengths == row + 1)
-        last_row[:, ended] = cells[:, ended]
-    edits, start = np.divmod(last_row.min(axis=0), width)
+        # A gap of any length is a sum of powers of two.
+        for gap in (1 << power for power in range((width - 1).bit_length())):
+            np.minimum(below[gap:], below[:-gap] + gap * edit, out=below[gap:])
+        cells, patterns, windows = below, patterns[1:], windows[1:]
+        if len(ended := np.flatnonzero(lengths[active] == n_aligned)):
+            last_row[:, active[ended]] = cells[:, ended]
+        if n_aligned % _ROWS_BETWEEN_CUTOFFS == 0:
+            hopeful = np.flatnonzero(cells.min(axis=0) // edit <= max_edits[active])
+            if not len(hopeful):
+                break
+            if 4 * len(hopeful) < 3 * len(active):
+                active, cells = active[hopeful], cells.take(hopeful, axis=1)
+                patterns, windows = patterns.take(hopeful, axis=1), windows.take(hopeful, axis=1)
+    edits, start = np.divmod(last_row.min(axis=0).astype(np.int64), width)
     return edits, start, lengths + last_row.argmin(axis=0)
