@@ -6,9 +6,10 @@ import pytest
 
 from tests.support import UNMERGED_SHUFFLES, assert_matches_sql, plan_of, settings
 from tillroll.analysis import queries as analysis
+from tillroll.operators import joins
 from tillroll.operators.constraints import orphan_keys
 from tillroll.quality import queries as quality
-from tillroll.sources.datasets import STORED_BRANCHES, STORED_FACTS, read_dataset
+from tillroll.sources.datasets import STORED_BRANCHES, STORED_FACTS, read_dataset, read_raw_sales
 from tillroll.sql import sql_for
 from tillroll.warehouse import queries as warehouse
 
@@ -67,3 +68,10 @@ def test_joins_work_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir
 
 def test_facts_are_not_shuffled_to_meet_small_dimensions(spark, sample_dir):
     assert "SortMergeJoin" not in plan_of(warehouse.star_view(spark, sample_dir))
+
+
+def test_invoice_totals_get_more_tasks_with_more_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "GROUPS_PER_TASK", read_raw_sales(spark, awkward_dir).count() / 16)
+    totals = warehouse.invoice_totals(spark, awkward_dir)
+    assert totals.rdd.getNumPartitions() == 16
+    assert_matches_sql(totals, sql_for(warehouse.invoice_totals), awkward_dir)

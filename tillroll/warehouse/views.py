@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema
 from tillroll.functions.amounts import money_sum
-from tillroll.operators.joins import left_join_salted
+from tillroll.operators.joins import left_join_salted, tasks_for
 from tillroll.operators.keyed import latest_per_key
 from tillroll.operators.reshape import without_nulls
 
@@ -50,7 +50,10 @@ def sold_lines(tables: Tables) -> DataFrame:
 
 
 def baskets(tables: Tables) -> DataFrame:
-    """The size and value of each invoice id, over all the dates on which it was used."""
+    """The size and value of each invoice id, over all the dates on which it was used.
+
+    Items are first added up per product, so even a huge invoice brings few rows to the task that totals it.
+    """
     per_product = without_nulls(tables["invoice_items"], "invoice_id").groupBy("invoice_id", "product_id")
     parts = per_product.agg(
         F.count("*").alias("n_items"), *(F.sum(name).alias(name) for name in ("quantity", "tax_amount", "total"))
@@ -58,6 +61,7 @@ def baskets(tables: Tables) -> DataFrame:
     dates = tables["invoices"].select("invoice_id", "date")
     return (
         parts.unionByName(dates, allowMissingColumns=True)
+        .repartition(tasks_for(tables["invoice_items"]), "invoice_id")
         .groupBy("invoice_id")
         .agg(
             F.sum("n_items").alias("n_items"),
