@@ -1,12 +1,17 @@
 """The whole analysis on the worked example."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from tests import example
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 from tillroll.analysis import holidays, sales
+from tillroll.analysis import summaries as summing
 from tillroll.analysis.features import prepare_sales
 from tillroll.analysis.summaries import Summaries
+from tillroll.operators import joins
 from tillroll.plans.analysis import GROUPINGS, PROFILES, REPORTS, SUMMARY_REPORTS, analyse_sales
 from tillroll.sources.datasets import read_holidays, read_raw_sales
 from tillroll.sources.holiday_files import read_holiday_file
@@ -90,3 +95,13 @@ def test_a_complete_scorecard_lists_every_branch_in_every_city(rows):
 def test_without_a_calendar_every_day_is_ordinary(spark, rows):
     rates = holidays.daily_rates(prepare_sales(rows, read_holiday_file(spark, None)))
     assert tuples(rates.select("is_holiday", "n_days")) == [(False, 7)]
+
+
+def test_summaries_get_more_tasks_with_more_rows_and_groupings(spark, awkward_dir, monkeypatch):
+    rows = read_raw_sales(spark, awkward_dir)
+    monkeypatch.setattr(joins, "GROUPS_PER_TASK", rows.count() / 8)
+    with patch.object(summing, "materialise", wraps=summing.materialise) as stored:
+        summaries = Summaries(rows, [[], ["branch"]])
+    assert re.search(r"hashpartitioning\(invoice_id.*, 16\)", plan_of(stored.call_args.args[0]))
+    expected = rows.selectExpr("count(*)", "count(DISTINCT invoice_id)")
+    assert tuples(summaries.aggregate([], ["n_lines", "transactions"])) == tuples(expected)

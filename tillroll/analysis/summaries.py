@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import beyond_exact, exact
-from tillroll.operators.joins import ROWS_PER_SALT, SALT, SALTS, HotKeys
+from tillroll.operators.joins import ROWS_PER_SALT, SALT, SALTS, HotKeys, tasks_for
 from tillroll.sources.scratch import materialise
 
 _AVERAGED = ("total", "quantity", "rating")
@@ -50,7 +50,8 @@ class Summaries:
         narrow = sales.select("invoice_id", *keys, *_AVERAGED, "gross_income")
         dealt = HotKeys.find(narrow, ["invoice_id"], rows_per_salt).deal(narrow, F.struct("*", F.spark_partition_id()))
         share = ["invoice_id", SALT, SALTS]
-        invoices = dealt.repartition("invoice_id", SALT).withColumns(values).groupBy(*share, *keys).agg(*sums())
+        by_invoice = dealt.repartition(tasks_for(narrow, len(groupings)), "invoice_id", SALT)
+        invoices = by_invoice.withColumns(values).groupBy(*share, *keys).agg(*sums())
         regrouped = invoices.select(*share, *values, F.inline(F.array(*map(group_in, range(len(groupings))))))
         per_group = regrouped.groupBy(*share, "grouping", *keys).agg(*sums())
 
