@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import UNMERGED_SHUFFLES, assert_same_rows, frame, local_path, settings, tuples
+from tests.support import UNMERGED_SHUFFLES, assert_same_rows, frame, local_path, plan_of, settings, tuples
 from tillroll.schema import BIGINT, DATE, TEXT, TableSpec
+from tillroll.session import LISTING_TASKS_SETTING
 from tillroll.sources import periods, versions
 from tillroll.sources.database import Database, IncompleteTransferError
 from tillroll.sources.dated_tables import DatedTable
@@ -202,3 +203,20 @@ def test_a_database_table_can_be_extended_and_replaced(spark, odd_notes):
 def test_database_credentials_stay_out_of_logs():
     # The address and the password are made up for the test.
     assert "secret" not in repr(Database("jdbc:example://host/db?password=secret", {"password": "secret"}))
+
+
+@pytest.mark.parametrize(("n_months", "is_split"), [(20, False), (2, True)])
+def test_rows_are_sampled_for_a_range_sort_only_if_a_period_is_large(spark, n_months, is_split):
+    entries = [(date(2000 + number % n_months, 1, 5), str(number)) for number in range(40)]
+    rows = periods.laid_out(frame(spark, DIARY.ddl, entries), DIARY.by_date("day", "text"))
+    assert ("rangepartitioning" in plan_of(rows)) == is_split
+    assert tuples(rows) == tuples((day, text, day.year * 10_000 + 100) for day, text in entries)
+
+
+def test_folders_are_listed_in_few_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    with settings(spark, {LISTING_TASKS_SETTING: "77"}):
+        DatedTable(spark, str(tmp_path), DIARY)
+        assert spark.conf.get(LISTING_TASKS_SETTING) == "77"
+        spark.conf.unset(LISTING_TASKS_SETTING)
+        DatedTable(spark, str(tmp_path), DIARY)
+        assert spark.conf.get(LISTING_TASKS_SETTING) == "8"

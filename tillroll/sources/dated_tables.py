@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.joins import fits_broadcast, join_null_safe
 from tillroll.schema import TableSpec
+from tillroll.session import list_in_few_tasks
 from tillroll.sources import periods
 from tillroll.sources.folders import as_literal_pattern, glob, modified_at
 from tillroll.sources.scratch import materialise
@@ -24,6 +25,7 @@ class DatedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        list_in_few_tasks(spark)
         self.spark = spark
         self.folder = folder
         self.spec = spec

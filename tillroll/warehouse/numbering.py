@@ -3,15 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import with_sequence
+from tillroll.operators.ordering import counted_through, with_positions
+from tillroll.schema import MONEY, PERCENTAGE, RATING, TableSpec
+from tillroll.sources.scratch import materialise
 
 SALE_ORDER = ("invoice_id", "sale_date", "src_seq")
+# The types that facts and items both store these raw columns in.
+_AMOUNTS = {
+    **dict.fromkeys(("unit_price", "tax_5percent", "total", "cogs", "gross_income"), MONEY),
+    "gross_margin_percent": PERCENTAGE,
+    "rating": RATING,
+}
 
 
 def number_sales(raw: DataFrame, after: int = 0) -> DataFrame:
     """Give raw rows a ``sale_id`` that continues without gaps from ``after``, in order of invoice, date and arrival.
 
-    One sort serves both the fact table and the item table. Columns that neither needs are left out of it.
+    One sort serves both the fact table and the item table. Columns that neither needs are left out of it, and the
+    amounts come out cut to the fixed-point types of both.
     """
-    order = [F.asc_nulls_last(name) for name in SALE_ORDER]
-    return with_sequence(raw.drop("city", "sale_time", "loaded_at"), order, "sale_id", after + 1)
+    return counted_through(materialise(_in_order(raw), "sequence"), "sale_id", after + 1)
+
+
+def _in_order(raw: DataFrame) -> DataFrame:
+    ordered = raw.drop("city", "sale_time", "loaded_at").orderBy(*map(F.asc_nulls_last, SALE_ORDER))
+    stored = TableSpec("sales", {field.name: _AMOUNTS.get(field.name, field.dataType) for field in ordered.schema})
+    return with_positions(stored.conform(ordered))
