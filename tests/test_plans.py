@@ -9,7 +9,8 @@ from tillroll.analysis import queries as analysis
 from tillroll.operators import joins
 from tillroll.operators.constraints import orphan_keys
 from tillroll.quality import queries as quality
-from tillroll.sources.datasets import STORED_BRANCHES, STORED_FACTS, read_dataset, read_raw_sales
+from tillroll.sources.datasets import SALES_CSV_LINES, STORED_BRANCHES, STORED_FACTS, read_dataset, read_raw_sales
+from tillroll.sources.sales_files import Delivery
 from tillroll.sql import sql_for
 from tillroll.warehouse import queries as warehouse
 
@@ -75,3 +76,9 @@ def test_invoice_totals_get_more_tasks_with_more_rows(spark, awkward_dir, monkey
     totals = warehouse.invoice_totals(spark, awkward_dir)
     assert totals.rdd.getNumPartitions() == 16
     assert_matches_sql(totals, sql_for(warehouse.invoice_totals), awkward_dir)
+
+
+def test_lines_are_counted_before_their_reasons_are_collected(spark, awkward_dir):
+    plan = plan_of(Delivery.from_lines(read_dataset(spark, awkward_dir, SALES_CSV_LINES)).verdicts())
+    collecting = [line for line in plan.splitlines() if "partial_collect_set" in line]
+    assert collecting and not any("xxhash64" in line for line in collecting)
